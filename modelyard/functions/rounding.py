@@ -1,0 +1,25 @@
+"""Fixed-precision output for reports that are compared across engines."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def rounded(df: DataFrame, digits: int = 6) -> DataFrame:
+    """Round every DOUBLE column to ``digits`` places; NaN and NULL pass through.
+
+    Adding 0.0 after rounding turns -0.0 into 0.0, so the sign of a zero never
+    changes a comparison.
+    """
+    cols = []
+    for field in df.schema.fields:
+        if isinstance(field.dataType, T.DoubleType):
+            c = F.col(field.name)
+            cols.append(
+                F.when(F.isnan(c), c).otherwise(F.round(c, digits) + F.lit(0.0)).alias(field.name)
+            )
+        else:
+            cols.append(F.col(field.name))
+    return df.select(*cols)

@@ -1,0 +1,11 @@
+"""Reading single elements out of MLlib vector columns."""
+
+from __future__ import annotations
+
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column
+
+
+def element(vector_col: str, index: int) -> Column:
+    """Element ``index`` of a vector column as DOUBLE."""
+    return vector_to_array(vector_col)[index]
