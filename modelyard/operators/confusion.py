@@ -89,11 +89,11 @@ def per_class_confusion(counts: DataFrame, keys: Sequence[str] = ("model_name",)
         .agg(F.sum("n").alias("hits"))
     )
     totals = counts.groupBy(*keys).agg(F.sum("n").alias("total"))
-    per_class = (
-        actual.join(predicted, [*keys, "class_label"], "full_outer")
-        .join(diagonal, [*keys, "class_label"], "left")
-        .join(totals, keys, "inner")
+    per_class = actual.join(predicted, [*keys, "class_label"], "full_outer").join(
+        diagonal, [*keys, "class_label"], "left"
     )
+    # Without keys the totals are a single row.
+    per_class = per_class.join(totals, keys, "inner") if keys else per_class.crossJoin(totals)
     tp = F.coalesce(F.col("hits"), F.lit(0))
     act = F.coalesce(F.col("actual"), F.lit(0))
     pred = F.coalesce(F.col("predicted"), F.lit(0))
