@@ -289,3 +289,8 @@ SELECT s.model_name,
 FROM binary_scores s LEFT JOIN t ON t.row_id = s.row_id
 GROUP BY s.model_name
 """
+
+STREAM_REGRESSION_ERRORS = f"""
+SELECT model_name, CAST(n_rows AS BIGINT) AS n_rows, {_r('sqrt(mse)')} AS rmse, {_r('mae')} AS mae
+FROM ({_ERRORS}) e
+"""
