@@ -9,6 +9,7 @@ different inputs never mix.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,9 +58,16 @@ def write_table(df: DataFrame, path: str, files: int | None = None) -> DataFrame
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder and cut its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a table in the shared folder and cut its lineage.
+
+    Writing a Parquet table costs one job, where ``DataFrame.checkpoint`` computes
+    the plan once for its action and once more to save it. The table stays in the
+    shared folder after the run; later DataFrames may still read it.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/modelyard/intermediate/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _filesystem(spark: SparkSession, path: str):
