@@ -16,7 +16,7 @@ from modelyard.operators import model_state
 from modelyard.operators import regression as reg
 from modelyard.plans import training as tr
 from modelyard.sources.tables import read_named
-from modelyard.workspace import job_dir, write_table
+from modelyard.workspace import job_dir, publish, write_table
 
 BINARY = "binary_rows"
 MULTI = "multiclass_rows"
@@ -36,7 +36,7 @@ def _fit(spark, data_dir, job, table, estimator, params=None, keep=()) -> tr.Tra
 def _finish(spark, job, data_dir, run: tr.TrainedRun, result: DataFrame, name="report") -> DataFrame:
     """Write ``result`` under the job's folder, then release the run's rows."""
     try:
-        return write_table(rounded(result), f"{job_dir(spark, job, data_dir)}/{name}", files=1)
+        return publish(rounded(result), f"{job_dir(spark, job, data_dir)}/{name}", files=None)
     finally:
         run.release()
 

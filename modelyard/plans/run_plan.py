@@ -21,7 +21,7 @@ from modelyard.functions.rounding import rounded
 from modelyard.plans import training as tr
 from modelyard.plans.estimators import CLUSTERING, DEFAULT_SEED, ESTIMATORS
 from modelyard.sources.tables import LABELLED_TABLES, TRAINING_TABLES, read_named
-from modelyard.workspace import job_dir, path_exists, write_table
+from modelyard.workspace import job_dir, path_exists, publish, write_table
 
 BINARY_ONLY = sorted(name for name, spec in ESTIMATORS.items() if spec.binary_only)
 CLUSTERERS = sorted(name for name, spec in ESTIMATORS.items() if spec.family == CLUSTERING)
@@ -74,7 +74,7 @@ def validate_run_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or reject every distinct request; rejected ones are written with reasons."""
     checked = validate(spark, data_dir).drop("params", "seed")
     out = job_dir(spark, "validate_run_plan", data_dir)
-    write_table(checked.where(F.col("status") == "rejected"), f"{out}/rejected", files=1)
+    publish(checked.where(F.col("status") == "rejected"), f"{out}/rejected")
     return checked
 
 
@@ -143,6 +143,6 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     if not folders:
         return spark.createDataFrame([], COMPARISON_SCHEMA)
     parts = [spark.read.parquet(f) for f in folders]
-    return write_table(reduce(lambda a, b: a.unionByName(b), parts), f"{base}/comparison", files=1)
+    return publish(reduce(lambda a, b: a.unionByName(b), parts), f"{base}/comparison")
 
 

@@ -17,7 +17,7 @@ from modelyard.operators import curves, reports
 from modelyard.operators import regression as reg
 from modelyard.operators import scorelog
 from modelyard.sources.tables import read_named
-from modelyard.workspace import VersionedTable, job_dir, write_table
+from modelyard.workspace import VersionedTable, job_dir, publish
 
 MODEL = ["model_name"]
 
@@ -103,7 +103,7 @@ def multiclass_report(spark: SparkSession, data_dir: str) -> DataFrame:
     per_class = cm.per_class_confusion(counts)
     report = reports.multiclass_report(counts, per_class, cm.multiclass_summary(per_class), MODEL)
     out = job_dir(spark, "multiclass_report", data_dir)
-    return write_table(rounded(report), f"{out}/report", files=1)
+    return publish(rounded(report), f"{out}/report")
 
 
 def _exact_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +150,7 @@ def binary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     areas = curves.curve_areas(curves.roc_points(scores))
     report = reports.binary_report(matrix, areas, MODEL)
     out = job_dir(spark, "binary_report", data_dir)
-    return write_table(rounded(report), f"{out}/report", files=1)
+    return publish(rounded(report), f"{out}/report")
 
 
 def _errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +181,7 @@ def regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every regression model's error metrics in one long table, written out."""
     report = reports.regression_report(_errors(spark, data_dir), MODEL)
     out = job_dir(spark, "regression_report", data_dir)
-    return write_table(rounded(report), f"{out}/report", files=1)
+    return publish(rounded(report), f"{out}/report")
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.rounding import rounded
 from modelyard.operators import quality
 from modelyard.sources import tables as T
-from modelyard.workspace import job_dir, write_table
+from modelyard.workspace import job_dir, publish, write_table
 
 SHAPE_TABLES = [
     "binary_rows", "multiclass_rows", "regression_rows", "cluster_points",
@@ -63,7 +63,7 @@ def validate_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         label = "label" if name in T.LABELLED_TABLES else None
         parts.append(quality.quarantine_reasons(df, name, T.ROW_KEYS[name], features, label))
     out = job_dir(spark, "validate_feature_rows", data_dir)
-    return write_table(_union(parts), f"{out}/quarantine")
+    return publish(_union(parts), f"{out}/quarantine", files=None)
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,3 +124,15 @@ class VersionedTable:
             current = self.current_version()
             version = 0 if current is None else current + 1
         return write_table(df, f"{self.folder}/v={version}")
+
+
+def publish(df: DataFrame, folder: str, files: int | None = 1) -> DataFrame:
+    """Write a job's result as the next version of the table at ``folder``.
+
+    Results are never overwritten in place, so a DataFrame returned by an earlier run
+    keeps reading the version it was given.
+    """
+    table = VersionedTable(df.sparkSession, folder)
+    current = table.current_version()
+    version = 0 if current is None else current + 1
+    return write_table(df, f"{table.folder}/v={version}", files)
