@@ -26,10 +26,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
+import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from modelyard.functions.rates import ratio
 from modelyard.workspace import checkpointed
@@ -181,28 +180,24 @@ def curve_areas(points: DataFrame, keys: Sequence[str] = ("model_name",)) -> Dat
     )
 
 
-def _bin_assigner(bounds, keys: list[str]):
-    """A mapInPandas function mapping each score to its bin's upper edge."""
+def _first_edge_at_or_above(edges: Column, score: Column, steps: int) -> Column:
+    """Index of the first element of sorted ``edges`` that is >= ``score``.
 
-    def assign(batches):
-        table = bounds.value
-        for pdf in batches:
-            scores = pdf["score"].to_numpy(dtype="float64")
-            out = np.empty(len(pdf), dtype="float64")
-            groups = pdf.groupby(keys, sort=False, dropna=False).indices
-            for key, idx in groups.items():
-                key = key if isinstance(key, tuple) else (key,)
-                exact, edges = table[key]
-                s = scores[idx]
-                if exact:
-                    out[idx] = s
-                else:
-                    at = np.searchsorted(edges, s, side="left")
-                    top = np.append(edges, np.inf)
-                    out[idx] = top[at]
-            yield pdf.assign(bin_score=out)
+    A binary search written as a fixed number of halving steps over the array, so it
+    runs inside the JVM; it returns size(edges) when every edge is below ``score``.
+    """
+    start = F.struct(F.lit(0).alias("lo"), F.size(edges).alias("hi"))
+
+    def step(acc, _):
+        mid = F.floor((acc["lo"] + acc["hi"]) / 2).cast("int")
+        below = (acc["lo"] < acc["hi"]) & (F.element_at(edges, mid + 1) < score)
+        above = (acc["lo"] < acc["hi"]) & ~below
+        return F.struct(
+            F.when(below, mid + 1).otherwise(acc["lo"]).alias("lo"),
+            F.when(above, mid).otherwise(acc["hi"]).alias("hi"),
+        )
 
-    return assign
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step)["lo"]
 
 
 def binned_points(
@@ -219,11 +214,11 @@ def binned_points(
 
     Bin edges are approximate quantiles of each group's scores; a group whose
     approximate distinct count is within 10% of ``bins`` keeps every score. The
-    edges are model-sized and reach the tasks as a broadcast variable; the rows are
-    only counted per bin, map-side, so nothing row-scale is shuffled.
+    edges are model-sized and broadcast once their row count is known; each row
+    finds its bin by binary search inside the JVM and the rows are only counted per
+    bin, map-side, so nothing row-scale is shuffled.
     """
     keys = list(keys)
-    spark = scored.sparkSession
     rows = labelled_scores(scored, keys, score, label, positive)
     fractions = [i / bins for i in range(1, bins)]
     stats = checkpointed(
@@ -232,19 +227,23 @@ def binned_points(
             F.percentile_approx("score", fractions, accuracy).alias("edges"),
         )
     )
-    if stats.count() > max_groups:
-        raise ValueError(f"more than {max_groups} groups; raise max_groups to bin them")
-    table = {}
-    for row in stats.toLocalIterator():
-        key = tuple(row[k] for k in keys)
-        edges = np.unique(np.asarray(row["edges"], dtype="float64"))
-        table[key] = (row["distinct"] <= bins * 1.1, edges)
-    bounds = spark.sparkContext.broadcast(table)
-    schema = T.StructType(
-        [*[rows.schema[k] for k in keys], rows.schema["score"], rows.schema["is_pos"],
-         T.StructField("bin_score", T.DoubleType(), False)]
+    groups = stats.count()
+    edges = stats.select(
+        *keys,
+        (F.col("distinct") <= F.lit(bins * 1.1)).alias("exact"),
+        F.array_sort(F.array_distinct("edges")).alias("edges"),
+    )
+    edges = F.broadcast(edges) if groups <= max_groups else edges
+    steps = max(1, math.ceil(math.log2(bins + 1)))
+    at = _first_edge_at_or_above(F.col("edges"), F.col("score"), steps)
+    binned = rows.join(edges, keys).select(
+        *keys,
+        "is_pos",
+        F.when(F.col("exact"), F.col("score"))
+        .when(at < F.size("edges"), F.element_at("edges", at + 1))
+        .otherwise(F.lit(float("inf")))
+        .alias("bin_score"),
     )
-    binned = rows.mapInPandas(_bin_assigner(bounds, keys), schema)
     per_bin = binned.groupBy(*keys, "bin_score").agg(
         F.sum("is_pos").alias("pos"), F.sum(1 - F.col("is_pos")).alias("neg")
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -119,11 +120,12 @@ def _one_run(spark: SparkSession, table: DataFrame, run) -> DataFrame:
             trained.release()
 
 
-def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_models(spark: SparkSession, data_dir: str, concurrent_runs: int = 4) -> DataFrame:
     """Run every accepted request and gather all reports into one comparison table.
 
-    Each training table is read once, persisted, and shared by all runs on it. Runs
-    already written by an earlier, interrupted call are not repeated.
+    Each training table is read once, persisted, and shared by all runs on it; up to
+    ``concurrent_runs`` runs on a table are submitted at once. Runs already written by
+    an earlier, interrupted call are not repeated.
     """
     base = job_dir(spark, "compare_models", data_dir)
     accepted = validate(spark, data_dir).where(F.col("status") == "ok").orderBy("run_id").collect()
@@ -135,9 +137,14 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
         if not pending:
             continue
         table = read_named(spark, data_dir, name).persist(StorageLevel.MEMORY_AND_DISK)
+
+        def run_and_write(run, table=table):
+            write_table(_one_run(spark, table, run), _run_folder(base, run), files=1)
+
         try:
-            for run in pending:
-                write_table(_one_run(spark, table, run), _run_folder(base, run), files=1)
+            # Independent runs share the cluster; a single small fit leaves most of it idle.
+            with ThreadPoolExecutor(max_workers=concurrent_runs) as pool:
+                list(pool.map(run_and_write, pending))
         finally:
             table.unpersist()
     if not folders:

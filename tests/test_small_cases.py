@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from modelyard.operators import confusion as cm
 from modelyard.operators import curves, reports
@@ -150,3 +151,40 @@ def test_rates_do_not_depend_on_partitioning(spark):
     one = cm.binary_rates(cm.binary_confusion(cm.confusion_counts(df.coalesce(1)))).collect()
     many = cm.binary_rates(cm.binary_confusion(cm.confusion_counts(df.repartition(7)))).collect()
     assert one == many
+
+
+def test_binned_areas_stay_close_to_exact(spark, mid_dir):
+    from modelyard.sources.tables import read_named
+
+    scores = read_named(spark, mid_dir, "binary_scores")
+    exact = {r.model_name: r for r in curves.curve_areas(curves.roc_points(scores)).collect()}
+    distinct = {
+        r.model_name: r.n
+        for r in scores.where(F.col("label").isNotNull() & F.col("score").isNotNull())
+        .groupBy("model_name").agg(F.countDistinct("score").alias("n")).collect()
+    }
+    coarse = curves.curve_areas(curves.binned_points(scores, bins=50)).collect()
+    for r in coarse:
+        assert r.area_under_roc == pytest.approx(exact[r.model_name].area_under_roc, rel=0.01)
+    fine = {r.model_name: r for r in curves.curve_areas(curves.binned_points(scores)).collect()}
+    for name, e in exact.items():
+        assert fine[name].area_under_roc == pytest.approx(e.area_under_roc, rel=0.01)
+        assert fine[name].area_under_pr == pytest.approx(e.area_under_pr, rel=0.01)
+        if distinct[name] <= 1000:
+            assert fine[name].area_under_roc == pytest.approx(e.area_under_roc, abs=1e-12)
+            assert fine[name].area_under_pr == pytest.approx(e.area_under_pr, abs=1e-12)
+
+
+def test_exact_curve_does_not_depend_on_range_count(spark):
+    pairs = [((i * 37) % 101 / 10.0, (i * 11) % 5 < 2) for i in range(600)]
+    rows = [("hot" if i % 3 else f"m{i % 4}", s, l) for i, (s, l) in enumerate(pairs)]
+    df = spark.createDataFrame(
+        [(m, float(s), float(l)) for m, s, l in rows], "model_name string, score double, label double"
+    )
+    one = curves.roc_curve(curves.roc_points(df, ranges=1)).collect()
+    many = curves.roc_curve(curves.roc_points(df, ranges=13)).collect()
+    assert sorted(one, key=_point_key) == sorted(many, key=_point_key)
+
+
+def _point_key(row):
+    return (row.model_name, row.point)
