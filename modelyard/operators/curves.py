@@ -180,24 +180,22 @@ def curve_areas(points: DataFrame, keys: Sequence[str] = ("model_name",)) -> Dat
     )
 
 
-def _first_edge_at_or_above(edges: Column, score: Column, steps: int) -> Column:
-    """Index of the first element of sorted ``edges`` that is >= ``score``.
+def _with_edge_position(df: DataFrame, edges: str, score: str, top: int) -> DataFrame:
+    """Add ``at``: how many of the sorted ``edges`` lie below ``score``.
 
-    A binary search written as a fixed number of halving steps over the array, so it
-    runs inside the JVM; it returns size(edges) when every edge is below ``score``.
+    That is also the 0-based index of the first edge at or above the score. The
+    search adds power-of-two steps from ``top`` down to 1, one projection per step, so
+    whole-stage code generation compiles it to a few comparisons per row.
     """
-    start = F.struct(F.lit(0).alias("lo"), F.size(edges).alias("hi"))
-
-    def step(acc, _):
-        mid = F.floor((acc["lo"] + acc["hi"]) / 2).cast("int")
-        below = (acc["lo"] < acc["hi"]) & (F.element_at(edges, mid + 1) < score)
-        above = (acc["lo"] < acc["hi"]) & ~below
-        return F.struct(
-            F.when(below, mid + 1).otherwise(acc["lo"]).alias("lo"),
-            F.when(above, mid).otherwise(acc["hi"]).alias("hi"),
-        )
-
-    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step)["lo"]
+    size = F.size(edges)
+    out = df.withColumn("at", F.lit(0))
+    step = top
+    while step >= 1:
+        ahead = F.col("at") + F.lit(step)
+        go = (ahead <= size) & (F.element_at(F.col(edges), ahead) < F.col(score))
+        out = out.withColumn("at", F.when(go, ahead).otherwise(F.col("at")))
+        step //= 2
+    return out
 
 
 def binned_points(
@@ -207,7 +205,7 @@ def binned_points(
     label: str = "label",
     positive: float = 1.0,
     bins: int = 1000,
-    accuracy: int = 20_000,
+    accuracy: int = 5_000,
     max_groups: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Curve points with neighbouring scores merged into about ``bins`` bins per group.
@@ -234,13 +232,13 @@ def binned_points(
         F.array_sort(F.array_distinct("edges")).alias("edges"),
     )
     edges = F.broadcast(edges) if groups <= max_groups else edges
-    steps = max(1, math.ceil(math.log2(bins + 1)))
-    at = _first_edge_at_or_above(F.col("edges"), F.col("score"), steps)
-    binned = rows.join(edges, keys).select(
+    top = 1 << max(0, math.ceil(math.log2(bins + 1)) - 1)
+    located = _with_edge_position(rows.join(edges, keys), "edges", "score", top)
+    binned = located.select(
         *keys,
         "is_pos",
         F.when(F.col("exact"), F.col("score"))
-        .when(at < F.size("edges"), F.element_at("edges", at + 1))
+        .when(F.col("at") < F.size("edges"), F.element_at("edges", F.col("at") + 1))
         .otherwise(F.lit(float("inf")))
         .alias("bin_score"),
     )

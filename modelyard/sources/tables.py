@@ -8,8 +8,6 @@ because feature order follows table order.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -165,10 +163,3 @@ def class_labels(df: DataFrame, name: str, label: str = "label") -> DataFrame:
         (F.row_number().over(rank) - 1).cast("int").alias("class_index"),
         "n_rows",
     )
-
-
-_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
-
-
-def is_table_name(name: str) -> bool:
-    return bool(_NAME.match(name or ""))

@@ -188,3 +188,32 @@ def test_exact_curve_does_not_depend_on_range_count(spark):
 
 def _point_key(row):
     return (row.model_name, row.point)
+
+
+def _plan_text(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_score_log_plans_stay_in_the_jvm(spark, small_dir):
+    from modelyard.plans import score_logs
+    from modelyard.sources.tables import read_named
+
+    scores = read_named(spark, small_dir, "binary_scores")
+    for df in (
+        curves.curve_areas(curves.roc_points(scores)),
+        curves.curve_areas(curves.binned_points(scores)),
+        score_logs.threshold_sweep(spark, small_dir),
+        score_logs.multiclass_accuracy(spark, small_dir),
+    ):
+        plan = _plan_text(df)
+        for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
+            assert python_node not in plan
+
+
+def test_exact_curve_windows_are_partitioned(spark, small_dir):
+    from modelyard.sources.tables import read_named
+
+    scores = read_named(spark, small_dir, "binary_scores")
+    points = curves.roc_points(scores)
+    plan = _plan_text(points)
+    assert "SinglePartition" not in plan
