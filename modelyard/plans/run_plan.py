@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.rounding import rounded
 from modelyard.plans import training as tr
 from modelyard.plans.estimators import CLUSTERING, DEFAULT_SEED, ESTIMATORS
-from modelyard.sources.tables import LABELLED_TABLES, TRAINING_TABLES, read_named
+from modelyard.sources.tables import LABELLED_TABLES, ROW_KEYS, TRAINING_TABLES, read_named
 from modelyard.workspace import job_dir, path_exists, publish, write_table
 
 BINARY_ONLY = sorted(name for name, spec in ESTIMATORS.items() if spec.binary_only)
@@ -136,7 +136,10 @@ def compare_models(spark: SparkSession, data_dir: str, concurrent_runs: int = 4)
         folders += [_run_folder(base, r) for r in runs]
         if not pending:
             continue
-        table = read_named(spark, data_dir, name).persist(StorageLevel.MEMORY_AND_DISK)
+        stored = read_named(spark, data_dir, name)
+        # Only keys, features and the label feed training: prune before persisting.
+        needed = [c for c in stored.columns if c.startswith("col_") or c in ("label", ROW_KEYS[name])]
+        table = stored.select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
 
         def run_and_write(run, table=table):
             write_table(_one_run(spark, table, run), _run_folder(base, run), files=1)
