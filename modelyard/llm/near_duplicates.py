@@ -189,7 +189,8 @@ def _links(docs: DataFrame, classes: DataFrame, rule: Rule) -> DataFrame:
         .withColumn("side", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
         .select("family", F.col("node").alias("doc_id"), "side", "blocks")
     )
-    texts = docs.select("doc_id", "text").join(dealt, "doc_id").dropDuplicates(["doc_id"])
+    # Both joins with texts are merge joins at any size: the other side grows with the corpus.
+    texts = docs.select("doc_id", "text").join(dealt.hint("merge"), "doc_id").dropDuplicates(["doc_id"])
     pairs = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "family", F.least("side", "other").alias("first"), F.greatest("side", "other").alias("second"),
         "doc_id", "side", "text",
@@ -237,7 +238,7 @@ def keep_one_of_each(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     Of rows that repeat a ``doc_id``, one stays.
     """
     dropped = near_duplicates(docs, rule).where("not kept").select("doc_id")
-    kept = docs.join(dropped.distinct(), "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(dropped.distinct().hint("merge"), "doc_id", "left_anti").select(docs.columns)
     return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(
         kept.where("doc_id is null")
     )
