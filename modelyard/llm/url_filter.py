@@ -75,17 +75,17 @@ def _by_rule(rules: list[tuple[str, str, str]], result: int | None) -> Column:
 
 def _grams(text: str, mark: str) -> Column:
     """All n-grams of ``text`` between ``mark`` signs, each led by ``mark``."""
-    letters = F.split(F.concat(F.lit(mark), F.col(text), F.lit(mark)), "")
-    return F.concat(*[
-        F.when(
+
+    def grams(letters: Column, n: int) -> Column:
+        starts = F.sequence(F.lit(0), F.size(letters) - n)
+        return F.when(
             F.size(letters) >= n,
-            F.transform(
-                F.sequence(F.lit(1), F.size(letters) - (n - 1)),
-                lambda i: F.concat(F.lit(mark), F.array_join(F.slice(letters, i, F.lit(n)), "")),
-            ),
+            F.transform(starts, lambda i: F.concat(F.lit(mark), *[F.get(letters, i + k) for k in range(n)])),
         ).otherwise(F.array().cast("array<string>"))
-        for n in GRAM_SIZES
-    ])
+
+    # As a lambda's argument the letters are split once; named in the lambda above, once a gram.
+    letters = F.array(F.split(F.concat(F.lit(mark), F.col(text), F.lit(mark)), ""))
+    return F.transform(letters, lambda x: F.concat(*[grams(x, n) for n in GRAM_SIZES]))[0]
 
 
 def _with_grams(urls: DataFrame) -> DataFrame:
