@@ -1,6 +1,5 @@
 """Column expressions shared by the operators."""
 
 from modelyard.functions.rates import RATE_NAMES, rate_columns, ratio
-from modelyard.functions.rounding import rounded
 
-__all__ = ["RATE_NAMES", "rate_columns", "ratio", "rounded"]
+__all__ = ["RATE_NAMES", "rate_columns", "ratio"]

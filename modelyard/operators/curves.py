@@ -1,14 +1,13 @@
 """ROC and precision-recall curves and their areas, exact or binned.
 
 Exact curve
-    Each distinct score of a group is one threshold. The rows are range-partitioned on
-    (group, score descending), so Spark samples the keys and cuts them into balanced,
-    ordered ranges: a model holding a third of all rows is spread over many tasks
-    instead of landing in one. Running sums are taken within each range, and each
-    range's offset (the counts of the higher-scoring ranges of the same group) comes
-    from a small table of range totals. No window ever spans a whole group, and the
-    previous point of a threshold is its running total minus its own counts, so no
-    global ``lag`` is needed either.
+    Each distinct score of a group is one threshold. Rows are counted per (group, score)
+    first, which combines ties before any shuffle. The counts are range-partitioned on
+    (group, score descending), so a large model is spread over many tasks. Running sums
+    are taken within each range, and each range's offset (the counts of the
+    higher-scoring ranges of the same group) comes from a small table of range totals.
+    No window ever spans a whole group, and the previous point of a threshold is its
+    running total minus its own counts, so no global ``lag`` is needed either.
 
 Binned curve
     For speed at scale: neighbouring distinct scores are merged into about a thousand
@@ -33,9 +32,6 @@ from pyspark.sql import functions as F
 from modelyard.functions.rates import ratio
 from modelyard.workspace import checkpointed
 
-# Above this many rows a small table is joined by shuffle instead of broadcast.
-BROADCAST_ROW_LIMIT = 200_000
-
 
 def labelled_scores(
     scored: DataFrame,
@@ -53,11 +49,6 @@ def labelled_scores(
     )
 
 
-def _maybe_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast a materialised small table only when its row count is within ``limit``."""
-    return F.broadcast(small) if small.count() <= limit else small
-
-
 def roc_points(
     scored: DataFrame,
     keys: Sequence[str] = ("model_name",),
@@ -76,12 +67,13 @@ def roc_points(
     spark = scored.sparkSession
     ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = labelled_scores(scored, keys, score, label, positive)
-    ordered = rows.repartitionByRange(ranges, *[F.col(k) for k in keys], F.col("score").desc())
-    histogram = (
-        ordered.groupBy(*keys, "score")
-        .agg(F.sum("is_pos").alias("pos"), F.sum(1 - F.col("is_pos")).alias("neg"))
-        .withColumn("part", F.spark_partition_id())
+    # Counting comes first: rows with equal scores are combined before anything is shuffled.
+    counted = rows.groupBy(*keys, "score").agg(
+        F.sum("is_pos").alias("pos"), F.sum(1 - F.col("is_pos")).alias("neg")
     )
+    histogram = counted.repartitionByRange(
+        ranges, *[F.col(k) for k in keys], F.col("score").desc()
+    ).withColumn("part", F.spark_partition_id())
     within = Window.partitionBy("part", *keys).orderBy(F.col("score").desc())
     upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = checkpointed(
@@ -114,7 +106,7 @@ def roc_points(
             F.sum("part_neg").over(whole).alias("n"),
         )
     )
-    return local.join(_maybe_broadcast(offsets), ["part", *keys]).select(
+    return local.join(offsets, ["part", *keys]).select(
         *keys,
         (F.col("points_before") + F.col("run_point")).cast("bigint").alias("point"),
         F.col("score").alias("threshold"),
@@ -130,26 +122,22 @@ def roc_points(
 def roc_curve(points: DataFrame, keys: Sequence[str] = ("model_name",)) -> DataFrame:
     """(keys, point, threshold, tp, fp, fpr, tpr), with point 0 at (0, 0).
 
-    ``points`` comes from ``roc_points``. fpr and tpr are NULL when the group has
-    no negatives or no positives.
+    ``points`` comes from ``roc_points``. Behind point 0, fpr and tpr are NULL
+    when the group has no negatives or no positives.
     """
     keys = list(keys)
     curve = points.select(
         *keys, "point", "threshold", "tp", "fp",
         ratio("fp", "n").alias("fpr"), ratio("tp", "p").alias("tpr"),
     )
-    origin = (
-        points.groupBy(*keys)
-        .agg(F.max("p").alias("p"), F.max("n").alias("n"))
-        .select(
-            *keys,
-            F.lit(0).cast("bigint").alias("point"),
-            F.lit(None).cast("double").alias("threshold"),
-            F.lit(0).cast("bigint").alias("tp"),
-            F.lit(0).cast("bigint").alias("fp"),
-            F.when(F.col("n") > 0, F.lit(0.0)).alias("fpr"),
-            F.when(F.col("p") > 0, F.lit(0.0)).alias("tpr"),
-        )
+    origin = points.where(F.col("point") == 1).select(
+        *keys,
+        F.lit(0).cast("bigint").alias("point"),
+        F.lit(None).cast("double").alias("threshold"),
+        F.lit(0).cast("bigint").alias("tp"),
+        F.lit(0).cast("bigint").alias("fp"),
+        F.lit(0.0).alias("fpr"),
+        F.lit(0.0).alias("tpr"),
     )
     return curve.unionByName(origin)
 
@@ -206,13 +194,12 @@ def binned_points(
     positive: float = 1.0,
     bins: int = 1000,
     accuracy: int = 5_000,
-    max_groups: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Curve points with neighbouring scores merged into about ``bins`` bins per group.
 
     Bin edges are approximate quantiles of each group's scores; a group whose
     approximate distinct count is within 10% of ``bins`` keeps every score. The
-    edges are model-sized and broadcast once their row count is known; each row
+    edges are stored first, so Spark knows their size and broadcasts them if small; each row
     finds its bin by binary search inside the JVM and the rows are only counted per
     bin, map-side, so nothing row-scale is shuffled.
     """
@@ -225,13 +212,11 @@ def binned_points(
             F.percentile_approx("score", fractions, accuracy).alias("edges"),
         )
     )
-    groups = stats.count()
     edges = stats.select(
         *keys,
         (F.col("distinct") <= F.lit(bins * 1.1)).alias("exact"),
         F.array_sort(F.array_distinct("edges")).alias("edges"),
     )
-    edges = F.broadcast(edges) if groups <= max_groups else edges
     top = 1 << max(0, math.ceil(math.log2(bins + 1)) - 1)
     located = _with_edge_position(rows.join(edges, keys), "edges", "score", top)
     binned = located.select(

@@ -57,6 +57,8 @@ def binary_report(
     )
     report = long_form(counted, keys, ["rows", "tp", "fp", "fn", "tn", *RATE_NAMES])
     if areas is not None:
+        if keys:  # a group whose rows all lack a score has no curve, but still its two rows
+            areas = matrix.select(*keys).join(areas, keys, "left")
         report = report.unionByName(
             long_form(areas, keys, ["area_under_roc", "area_under_pr"])
         )

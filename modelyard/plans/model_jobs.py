@@ -11,9 +11,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.functions.rounding import rounded
 from modelyard.operators import model_state
 from modelyard.operators import regression as reg
+from modelyard.operators import curves
 from modelyard.plans import training as tr
 from modelyard.sources.tables import read_named
 from modelyard.workspace import job_dir, publish, write_table
@@ -36,7 +36,7 @@ def _fit(spark, data_dir, job, table, estimator, params=None, keep=()) -> tr.Tra
 def _finish(spark, job, data_dir, run: tr.TrainedRun, result: DataFrame, name="report") -> DataFrame:
     """Write ``result`` under the job's folder, then release the run's rows."""
     try:
-        return publish(rounded(result), f"{job_dir(spark, job, data_dir)}/{name}", files=None)
+        return publish(result, f"{job_dir(spark, job, data_dir)}/{name}", files=None)
     finally:
         run.release()
 
@@ -182,7 +182,7 @@ def glm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "family string, n_rows bigint, aic double, deviance double, null_deviance double,"
         " dispersion double, rank int, residual_dof bigint, residual_dof_null bigint"
     )
-    return rounded(spark.createDataFrame(rows, schema))
+    return spark.createDataFrame(rows, schema)
 
 
 def linear_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,7 +216,7 @@ def coefficient_inference(spark: SparkSession, data_dir: str) -> DataFrame:
         "model string, term string, coefficient double, std_error double, t_value double,"
         " p_value double, dof bigint"
     )
-    return rounded(spark.createDataFrame(parts, schema))
+    return spark.createDataFrame(parts, schema)
 
 
 def _cluster_fit(spark, data_dir, job, estimator, keep=()):
@@ -235,7 +235,7 @@ def cluster_centers(spark: SparkSession, data_dir: str) -> DataFrame:
                 rows += [(model, c, f, float(v)) for f, v in zip(run.features, centre)]
         finally:
             run.release()
-    return rounded(spark.createDataFrame(rows, "model string, cluster int, feature string, center double"))
+    return spark.createDataFrame(rows, "model string, cluster int, feature string, center double")
 
 
 def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,7 +263,7 @@ def mixture_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = [(c, w, ll) for c, w in enumerate(weights)]
     finally:
         run.release()
-    return rounded(spark.createDataFrame(rows, "cluster int, weight double, log_likelihood double"))
+    return spark.createDataFrame(rows, "cluster int, weight double, log_likelihood double")
 
 
 def mixture_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,7 +281,7 @@ def mixture_components(spark: SparkSession, data_dir: str) -> DataFrame:
     finally:
         run.release()
     schema = "cluster int, feature_i string, feature_j string, mean_i double, cov double"
-    return rounded(spark.createDataFrame(rows, schema))
+    return spark.createDataFrame(rows, schema)
 
 
 def cluster_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,7 +309,7 @@ def naive_bayes_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
             rows += [(float(label), f, float(theta[c][j])) for j, f in enumerate(run.features)]
     finally:
         run.release()
-    return rounded(spark.createDataFrame(rows, "label double, term string, value double"))
+    return spark.createDataFrame(rows, "label double, term string, value double")
 
 
 def naive_bayes_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -371,3 +371,24 @@ def embedding_softmax_report(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = flagged.where(F.col("reason").isNull())
     run = tr.train_vectors(spark, usable, "logistic_regression", "embedding")
     return _finish(spark, job, data_dir, run, tr.multiclass_classifier_report(run))
+
+
+def logistic_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every point of the ROC curve of the logistic regression just fitted."""
+    job = "logistic_roc_curve"
+    run = _fit(spark, data_dir, job, BINARY, "logistic_regression")
+    scored = run.scored.select("label", vector_to_array("probability")[1].alias("score"))
+    curve = curves.roc_curve(curves.roc_points(scored, []), []).select("point", "threshold", "fpr", "tpr")
+    return _finish(spark, job, data_dir, run, curve, name="curve")
+
+
+def linear_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable row's residual from the least-squares fit, also in standard deviations."""
+    job = "linear_residuals"
+    run = _fit(spark, data_dir, job, CONTINUOUS, "linear_regression", keep=("row_id",))
+    rows = run.scored.select("row_id", "label", "prediction", (F.col("label") - F.col("prediction")).alias("residual"))
+    squares, n = rows.agg(F.sum(F.col("residual") ** 2), F.count(F.lit(1))).first()
+    free = n - len(run.features) - 1
+    scale = (squares / free) ** 0.5 if free > 0 and squares else None
+    result = rows.withColumn("standardised_residual", F.col("residual") / F.lit(scale).cast("double"))
+    return _finish(spark, job, data_dir, run, result, name="residuals")

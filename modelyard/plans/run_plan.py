@@ -14,15 +14,13 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from modelyard.functions.rounding import rounded
 from modelyard.plans import training as tr
 from modelyard.plans.estimators import CLUSTERING, DEFAULT_SEED, ESTIMATORS
-from modelyard.sources.tables import LABELLED_TABLES, ROW_KEYS, TRAINING_TABLES, read_named
-from modelyard.workspace import job_dir, path_exists, publish, write_table
+from modelyard.sources.tables import LABELLED_TABLES, TRAINING_TABLES, read_named, table_path
+from modelyard.workspace import content_stamp, job_dir, path_exists, publish, write_table
 
 BINARY_ONLY = sorted(name for name, spec in ESTIMATORS.items() if spec.binary_only)
 CLUSTERERS = sorted(name for name, spec in ESTIMATORS.items() if spec.family == CLUSTERING)
@@ -49,8 +47,14 @@ def validate(spark: SparkSession, data_dir: str) -> DataFrame:
     two_class = _two_class_tables(spark, data_dir)
     estimator = F.lower(F.trim(F.col("estimator")))
     table = F.col("table_name")
-    as_object = F.from_json(F.col("params"), "map<string,string>")
-    bad_params = F.col("params").isNotNull() & as_object.isNull()
+    # Inside an array, text behind the object or single quotes can't pass for an object.
+    in_array = F.from_json(
+        F.concat(F.lit("["), F.col("params"), F.lit("]")),
+        "array<map<string,string>>",
+        {"allowSingleQuotes": "false"},
+    )
+    is_object = F.coalesce((F.size(in_array) == 1) & in_array[0].isNotNull(), F.lit(False))
+    bad_params = F.col("params").isNotNull() & ~is_object
     binary_only_on_multi = estimator.isin(*BINARY_ONLY) & ~table.isin(*sorted(two_class) or [""])
     labels_on_points = ~estimator.isin(*CLUSTERERS) & (table == F.lit("cluster_points"))
     reason = (
@@ -79,80 +83,126 @@ def validate_run_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked
 
 
-def _run_folder(base: str, run) -> str:
-    """A run's output folder, named by its id and a digest of what it asks for."""
+def _run_folder(base: str, run, data: str) -> str:
+    """A run's output folder, named by its id and a digest of what it asks for.
+
+    ``data`` is the training table's content stamp, so a changed table is trained on anew.
+    """
     text = json.dumps(
-        [run["estimator"], run["table_name"], run["n_features"], run["params"], run["seed"]]
+        [run["estimator"], run["table_name"], run["n_features"], run["params"], run["seed"], data]
     )
     return f"{base}/runs/run_id={run['run_id']}/{hashlib.sha1(text.encode()).hexdigest()[:12]}"
 
 
-def _one_run(spark: SparkSession, table: DataFrame, run) -> DataFrame:
-    """The report of one accepted run, or a single error row."""
-    spec = ESTIMATORS[run["estimator"]]
-    header = [
+def _header(run) -> list[Column]:
+    """The columns that say which run a report row belongs to."""
+    return [
         F.lit(run["run_id"]).cast("bigint").alias("run_id"),
         F.lit(run["estimator"]).alias("estimator"),
         F.lit(run["table_name"]).alias("table_name"),
-        F.lit(spec.family).alias("family"),
+        F.lit(ESTIMATORS[run["estimator"]].family).alias("family"),
     ]
-    trained = None
+
+
+def _write_run(spark: SparkSession, rows: tr.TrainingRows, run, folder: str) -> str | None:
+    """Train one accepted run and write its report to ``folder``; the error text if it fails.
+
+    A failed run writes nothing, so the next comparison tries it again.
+    """
     try:
-        params = tr.parse_params(run["params"])
         seed = run["seed"] if run["seed"] is not None else DEFAULT_SEED
-        trained = tr.train(spark, table, spec.name, run["n_features"], params, seed)
+        trained = tr.fit_rows(rows, run["estimator"], tr.parse_params(run["params"]), seed)
         started = time.perf_counter()
         report = tr.report(trained).cache()
-        report.count()
-        metric_seconds = time.perf_counter() - started
-        timings = spark.createDataFrame(
-            [("fit_seconds", "", trained.fit_seconds), ("metric_seconds", "", metric_seconds)],
-            tr.REPORT_SCHEMA,
-        )
-        return rounded(report).unionByName(timings).select(*header, "metric", "item", "value")
+        try:
+            report.count()
+            timings = spark.createDataFrame(
+                [
+                    ("fit_seconds", "", trained.fit_seconds),
+                    ("metric_seconds", "", time.perf_counter() - started),
+                ],
+                tr.REPORT_SCHEMA,
+            )
+            whole = report.unionByName(timings).select(*_header(run), "metric", "item", "value")
+            write_table(whole, folder, files=1)
+        finally:
+            report.unpersist()
     except Exception as error:  # a failing run is reported, and the others go on
-        message = f"{type(error).__name__}: {error}"[:1000]
-        return spark.createDataFrame([("error", message, None)], tr.REPORT_SCHEMA).select(
-            *header, "metric", "item", "value"
-        )
-    finally:
-        if trained is not None:
-            trained.release()
+        return f"{type(error).__name__}: {error}"
+    return None
 
 
 def compare_models(spark: SparkSession, data_dir: str, concurrent_runs: int = 4) -> DataFrame:
     """Run every accepted request and gather all reports into one comparison table.
 
-    Each training table is read once, persisted, and shared by all runs on it; up to
-    ``concurrent_runs`` runs on a table are submitted at once. Runs already written by
-    an earlier, interrupted call are not repeated.
+    Runs on the same rows and features share one persisted input; up to
+    ``concurrent_runs`` of them are submitted at once. Runs already written by an earlier
+    call over the same data are not repeated. A failed run gives one ``error`` row and is
+    tried again by the next call.
     """
     base = job_dir(spark, "compare_models", data_dir)
     accepted = validate(spark, data_dir).where(F.col("status") == "ok").orderBy("run_id").collect()
-    folders = []
-    for name in sorted({r["table_name"] for r in accepted}):
-        runs = [r for r in accepted if r["table_name"] == name]
-        pending = [r for r in runs if not path_exists(spark, _run_folder(base, r) + "/_SUCCESS")]
-        folders += [_run_folder(base, r) for r in runs]
-        if not pending:
-            continue
-        stored = read_named(spark, data_dir, name)
-        # Only keys, features and the label feed training: prune before persisting.
-        needed = [c for c in stored.columns if c.startswith("col_") or c in ("label", ROW_KEYS[name])]
-        table = stored.select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
-
-        def run_and_write(run, table=table):
-            write_table(_one_run(spark, table, run), _run_folder(base, run), files=1)
-
+    stamps = {
+        name: content_stamp(spark, table_path(data_dir, name)) for name in {r["table_name"] for r in accepted}
+    }
+    folder = {r["run_id"]: _run_folder(base, r, stamps[r["table_name"]]) for r in accepted}
+    inputs: dict[tuple, list] = {}
+    for run in accepted:
+        if not path_exists(spark, folder[run["run_id"]] + "/_SUCCESS"):
+            spec = ESTIMATORS[run["estimator"]]
+            shared = (run["table_name"], run["n_features"], spec.non_negative, spec.family == CLUSTERING)
+            inputs.setdefault(shared, []).append(run)
+    errors = {}
+    for (name, n_features, *_), runs in inputs.items():
+        table = read_named(spark, data_dir, name)
+        rows = tr.training_rows(table, ESTIMATORS[runs[0]["estimator"]], n_features)
         try:
             # Independent runs share the cluster; a single small fit leaves most of it idle.
             with ThreadPoolExecutor(max_workers=concurrent_runs) as pool:
-                list(pool.map(run_and_write, pending))
+                failed = pool.map(lambda r: _write_run(spark, rows, r, folder[r["run_id"]]), runs)
+                errors |= {run["run_id"]: text for run, text in zip(runs, failed) if text}
         finally:
-            table.unpersist()
-    if not folders:
-        return spark.createDataFrame([], COMPARISON_SCHEMA)
-    parts = [spark.read.parquet(f) for f in folders]
+            rows.assembled.unpersist()
+    parts = [spark.createDataFrame([], COMPARISON_SCHEMA)]
+    for run in accepted:
+        text = errors.get(run["run_id"])
+        if text is None:
+            parts.append(spark.read.parquet(folder[run["run_id"]]))
+        else:
+            error = spark.createDataFrame([("error", text, None)], tr.REPORT_SCHEMA)
+            parts.append(error.select(*_header(run), "metric", "item", "value"))
     return publish(reduce(lambda a, b: a.unionByName(b), parts), f"{base}/comparison")
 
 
+#: Metrics of a whole model for which more, or less, is better.
+LARGER_IS_BETTER = [
+    "accuracy", "specificity", "precision", "npv", "recall", "f1", "area_under_roc", "area_under_pr",
+    "weighted_precision", "weighted_recall", "weighted_f1", "r2", "log_likelihood",
+]
+SMALLER_IS_BETTER = ["fpr", "fdr", "fnr", "rmse", "mse", "mae", "aic"]
+
+
+def best_runs(compared: DataFrame) -> DataFrame:
+    """The best run for each training table and metric of a comparison.
+
+    Runs within one millionth of the best value tie, and the smallest ``run_id`` wins.
+    """
+    sign = F.when(F.col("metric").isin(LARGER_IS_BETTER), 1).when(F.col("metric").isin(SMALLER_IS_BETTER), -1)
+    group = Window.partitionBy("table_name", "metric")
+    valued = (
+        compared.where((F.col("item") == "") & F.col("value").isNotNull() & ~F.isnan("value"))
+        .withColumn("good", sign * F.col("value"))
+        .where("good is not null")
+        .withColumn("best", F.max("good").over(group))
+    )
+    ties = F.col("good") >= F.col("best") - 1e-6 * F.abs("best")
+    return valued.groupBy("table_name", "metric").agg(
+        F.min(F.when(ties, F.struct("run_id", "estimator"))).alias("run"),
+        F.max_by("value", "good").alias("value"),
+        F.countDistinct("run_id").alias("n_runs"),
+    ).select("table_name", "metric", "run.run_id", "run.estimator", "value", "n_runs")
+
+
+def compare_models_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best accepted run for each training table and metric."""
+    return best_runs(compare_models(spark, data_dir))

@@ -11,13 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from modelyard.functions.rounding import rounded
 from modelyard.operators import confusion as cm
 from modelyard.operators import curves, reports
 from modelyard.operators import regression as reg
 from modelyard.operators import scorelog
 from modelyard.sources.tables import read_named
-from modelyard.workspace import VersionedTable, job_dir, publish
+from modelyard.workspace import VersionedTable, checkpointed, job_dir, publish
 
 MODEL = ["model_name"]
 
@@ -56,7 +55,7 @@ def binary_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def binary_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each two-class model's nine confusion rates."""
-    return rounded(cm.binary_rates(_binary_matrix(spark, data_dir)))
+    return cm.binary_rates(_binary_matrix(spark, data_dir))
 
 
 def _per_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +69,7 @@ def per_class_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_class_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine one-vs-rest rates for every class of every multiclass model."""
-    return rounded(cm.per_class_rates(_per_class(spark, data_dir)))
+    return cm.per_class_rates(_per_class(spark, data_dir))
 
 
 def _multiclass_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,31 +78,31 @@ def _multiclass_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multiclass_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each multiclass model's row count and share of rows predicted correctly."""
-    return rounded(_multiclass_summary(spark, data_dir).select("model_name", "n_rows", "accuracy"))
+    return _multiclass_summary(spark, data_dir).select("model_name", "n_rows", "accuracy")
 
 
 def weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each multiclass model's label-weighted mean of per-class F1."""
-    return rounded(_multiclass_summary(spark, data_dir).select("model_name", "weighted_f1"))
+    return _multiclass_summary(spark, data_dir).select("model_name", "weighted_f1")
 
 
 def weighted_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each multiclass model's label-weighted mean of per-class precision."""
-    return rounded(_multiclass_summary(spark, data_dir).select("model_name", "weighted_precision"))
+    return _multiclass_summary(spark, data_dir).select("model_name", "weighted_precision")
 
 
 def weighted_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each multiclass model's label-weighted mean of per-class recall (= accuracy)."""
-    return rounded(_multiclass_summary(spark, data_dir).select("model_name", "weighted_recall"))
+    return _multiclass_summary(spark, data_dir).select("model_name", "weighted_recall")
 
 
 def multiclass_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every multiclass metric of every stored model in one long table, written out."""
-    counts = cm.confusion_counts(_class_scores(spark, data_dir))
+    counts = checkpointed(cm.confusion_counts(_class_scores(spark, data_dir)))
     per_class = cm.per_class_confusion(counts)
     report = reports.multiclass_report(counts, per_class, cm.multiclass_summary(per_class), MODEL)
     out = job_dir(spark, "multiclass_report", data_dir)
-    return publish(rounded(report), f"{out}/report")
+    return publish(report, f"{out}/report")
 
 
 def _exact_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +111,7 @@ def _exact_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each two-class model's exact ROC curve, one point per distinct score."""
-    return rounded(curves.roc_curve(_exact_points(spark, data_dir)))
+    return curves.roc_curve(_exact_points(spark, data_dir))
 
 
 def _exact_areas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,12 +120,12 @@ def _exact_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_under_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each two-class model's exact area under the ROC curve."""
-    return rounded(_exact_areas(spark, data_dir).select("model_name", "area_under_roc"))
+    return _exact_areas(spark, data_dir).select("model_name", "area_under_roc")
 
 
 def area_under_pr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each two-class model's exact area under the precision-recall curve."""
-    return rounded(_exact_areas(spark, data_dir).select("model_name", "area_under_pr"))
+    return _exact_areas(spark, data_dir).select("model_name", "area_under_pr")
 
 
 def _binned_areas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,12 +134,12 @@ def _binned_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_under_roc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC area from a curve of about a thousand bins per model."""
-    return rounded(_binned_areas(spark, data_dir).select("model_name", "area_under_roc"))
+    return _binned_areas(spark, data_dir).select("model_name", "area_under_roc")
 
 
 def area_under_pr_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     """PR area from a curve of about a thousand bins per model."""
-    return rounded(_binned_areas(spark, data_dir).select("model_name", "area_under_pr"))
+    return _binned_areas(spark, data_dir).select("model_name", "area_under_pr")
 
 
 def binary_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +149,7 @@ def binary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     areas = curves.curve_areas(curves.roc_points(scores))
     report = reports.binary_report(matrix, areas, MODEL)
     out = job_dir(spark, "binary_report", data_dir)
-    return publish(rounded(report), f"{out}/report")
+    return publish(report, f"{out}/report")
 
 
 def _errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,29 +158,29 @@ def _errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regression_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each regression model's row count and root mean squared error."""
-    return rounded(_errors(spark, data_dir).select("model_name", "n_rows", "rmse"))
+    return _errors(spark, data_dir).select("model_name", "n_rows", "rmse")
 
 
 def regression_mse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each regression model's row count and mean squared error."""
-    return rounded(_errors(spark, data_dir).select("model_name", "n_rows", "mse"))
+    return _errors(spark, data_dir).select("model_name", "n_rows", "mse")
 
 
 def regression_r2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each regression model's row count and coefficient of determination."""
-    return rounded(_errors(spark, data_dir).select("model_name", "n_rows", "r2"))
+    return _errors(spark, data_dir).select("model_name", "n_rows", "r2")
 
 
 def regression_mae(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each regression model's row count and mean absolute error."""
-    return rounded(_errors(spark, data_dir).select("model_name", "n_rows", "mae"))
+    return _errors(spark, data_dir).select("model_name", "n_rows", "mae")
 
 
 def regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every regression model's error metrics in one long table, written out."""
     report = reports.regression_report(_errors(spark, data_dir), MODEL)
     out = job_dir(spark, "regression_report", data_dir)
-    return publish(rounded(report), f"{out}/report")
+    return publish(report, f"{out}/report")
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,17 +204,17 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = board.join(by_area, "model_name", "left").select(
         "model_name", F.col("n_rows").cast("bigint"), "accuracy", "area_under_roc", "rank"
     )
-    return rounded(ranked)
+    return ranked
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, precision, recall and F1 of each two-class model at 0.1, ..., 0.9."""
-    return rounded(scorelog.threshold_sweep(_binary_scores(spark, data_dir)))
+    return scorelog.threshold_sweep(_binary_scores(spark, data_dir))
 
 
 def hourly_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each two-class model's accuracy per UTC hour of scoring time."""
-    return rounded(scorelog.hourly_accuracy(_binary_scores(spark, data_dir)))
+    return scorelog.hourly_accuracy(_binary_scores(spark, data_dir))
 
 
 def latest_score_per_row(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,3 +240,31 @@ def scored_rows_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame
     """Approximate distinct rows scored per two-class model, beside exact row counts."""
     return scorelog.distinct_rows_approx(_binary_scores(spark, data_dir))
 
+
+#: Names of two-class models whose scores are probabilities start with one of these.
+PROBABILITY_MODELS = ["lr", "glm", "nb", "rf", "gbt"]
+
+
+def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observed positive rate in each decile of every probability-scoring model's scores.
+
+    A row's decile follows from the share of the model's rows that score strictly lower,
+    so equal scores share one. Everything comes from the counts per distinct score.
+    """
+    kind = F.regexp_extract("model_name", "^(" + "|".join(PROBABILITY_MODELS) + ")", 1)
+    points = curves.roc_points(_binary_scores(spark, data_dir).where(kind != ""))
+    rows, at_score = F.col("p") + F.col("n"), F.col("pos") + F.col("neg")
+    lower = rows - F.col("tp") - F.col("fp")
+    bins = (
+        points.withColumn("decile", (1 + F.floor(10 * lower / rows)).cast("int"))
+        .groupBy("model_name", "decile")
+        .agg(
+            F.sum(at_score).alias("n_rows"),
+            F.sum("pos").alias("positives"),
+            F.min("threshold").alias("min_score"),
+            F.max("threshold").alias("max_score"),
+            (F.sum(F.col("threshold") * at_score) / F.sum(at_score)).alias("mean_score"),
+            (F.sum("pos") / F.sum(at_score)).alias("positive_rate"),
+        )
+    )
+    return bins.join(curves.curve_areas(points).select("model_name", "area_under_roc"), "model_name")

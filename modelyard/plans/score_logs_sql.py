@@ -2,13 +2,13 @@
 
 Each constant states what the job of the same name returns, written independently of
 the Spark plan (brute-force class lists, ``lag`` over fully sorted curves), over views
-named after the tables. Tests run them in DuckDB and compare. Doubles are rounded to
-6 places, as the jobs round them.
+named after the tables. Tests run them in DuckDB and compare. Doubles are compared
+within a small tolerance.
 """
 
 
-def _r(expr: str) -> str:
-    return f"round({expr}, 6) + 0.0"
+def _double(expr: str) -> str:
+    return f"CAST({expr} AS DOUBLE)"
 
 
 def _div(num: str, den: str) -> str:
@@ -46,7 +46,7 @@ FROM ({_BINARY_MATRIX}) m
 
 BINARY_RATES = (
     "SELECT model_name, "
-    + ", ".join(f"{_r(e)} AS {k}" for k, e in _rates().items())
+    + ", ".join(f"{_double(e)} AS {k}" for k, e in _rates().items())
     + f" FROM ({_BINARY_MATRIX}) m"
 )
 
@@ -85,7 +85,7 @@ FROM ({_PER_CLASS}) pc
 
 PER_CLASS_RATES = (
     "SELECT model_name, class_label, "
-    + ", ".join(f"{_r(e)} AS {k}" for k, e in _rates().items())
+    + ", ".join(f"{_double(e)} AS {k}" for k, e in _rates().items())
     + f" FROM ({_PER_CLASS}) pc"
 )
 
@@ -103,12 +103,12 @@ _WEIGHTED = f"""
   FROM ({_PER_CLASS}) pc GROUP BY model_name
 """
 
-MULTICLASS_ACCURACY = f"SELECT model_name, n_rows, {_r('accuracy')} AS accuracy FROM ({_WEIGHTED}) w"
-WEIGHTED_F1 = f"SELECT model_name, {_r('weighted_f1')} AS weighted_f1 FROM ({_WEIGHTED}) w"
+MULTICLASS_ACCURACY = f"SELECT model_name, n_rows, {_double('accuracy')} AS accuracy FROM ({_WEIGHTED}) w"
+WEIGHTED_F1 = f"SELECT model_name, {_double('weighted_f1')} AS weighted_f1 FROM ({_WEIGHTED}) w"
 WEIGHTED_PRECISION = (
-    f"SELECT model_name, {_r('weighted_precision')} AS weighted_precision FROM ({_WEIGHTED}) w"
+    f"SELECT model_name, {_double('weighted_precision')} AS weighted_precision FROM ({_WEIGHTED}) w"
 )
-WEIGHTED_RECALL = f"SELECT model_name, {_r('weighted_recall')} AS weighted_recall FROM ({_WEIGHTED}) w"
+WEIGHTED_RECALL = f"SELECT model_name, {_double('weighted_recall')} AS weighted_recall FROM ({_WEIGHTED}) w"
 
 _RATE_UNION = " UNION ALL ".join(
     f"SELECT model_name, '{k}' AS metric, CAST(class_label AS VARCHAR) AS item, {e} AS value FROM pc"
@@ -128,7 +128,7 @@ WITH pc AS ({_PER_CLASS}), w AS ({_WEIGHTED}), parts AS (
   UNION ALL SELECT model_name, 'weighted_recall', '', weighted_recall FROM w
   UNION ALL SELECT model_name, 'weighted_f1', '', weighted_f1 FROM w
 )
-SELECT model_name, metric, item, {_r('CAST(value AS DOUBLE)')} AS value FROM parts
+SELECT model_name, metric, item, {_double('CAST(value AS DOUBLE)')} AS value FROM parts
 """
 
 # The exact curve: one point per distinct score, sorted over the whole model.
@@ -151,13 +151,13 @@ _CURVE = """
 
 ROC_CURVE = f"""
 WITH c AS ({_CURVE})
-SELECT model_name, CAST(point AS BIGINT) AS point, {_r('score')} AS threshold,
+SELECT model_name, CAST(point AS BIGINT) AS point, {_double('score')} AS threshold,
        CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS fp,
-       {_r(_div('fp', 'n'))} AS fpr, {_r(_div('tp', 'p'))} AS tpr
+       {_double(_div('fp', 'n'))} AS fpr, {_double(_div('tp', 'p'))} AS tpr
 FROM c
 UNION ALL
 SELECT model_name, CAST(0 AS BIGINT), CAST(NULL AS DOUBLE), CAST(0 AS BIGINT), CAST(0 AS BIGINT),
-       CASE WHEN max(n) > 0 THEN 0.0 END, CASE WHEN max(p) > 0 THEN 0.0 END
+       0.0, 0.0
 FROM c GROUP BY model_name
 """
 
@@ -180,8 +180,8 @@ _AREAS = f"""
   FROM s GROUP BY model_name
 """
 
-AREA_UNDER_ROC = f"SELECT model_name, {_r('area_under_roc')} AS area_under_roc FROM ({_AREAS}) a"
-AREA_UNDER_PR = f"SELECT model_name, {_r('area_under_pr')} AS area_under_pr FROM ({_AREAS}) a"
+AREA_UNDER_ROC = f"SELECT model_name, {_double('area_under_roc')} AS area_under_roc FROM ({_AREAS}) a"
+AREA_UNDER_PR = f"SELECT model_name, {_double('area_under_pr')} AS area_under_pr FROM ({_AREAS}) a"
 
 BINARY_REPORT = f"""
 WITH m AS ({_BINARY_MATRIX}), a AS ({_AREAS}), parts AS (
@@ -191,10 +191,10 @@ WITH m AS ({_BINARY_MATRIX}), a AS ({_AREAS}), parts AS (
   UNION ALL SELECT model_name, 'fn', fn FROM m
   UNION ALL SELECT model_name, 'tn', tn FROM m
   UNION ALL {" UNION ALL ".join(f"SELECT model_name, '{k}', {e} FROM m" for k, e in _rates().items())}
-  UNION ALL SELECT model_name, 'area_under_roc', area_under_roc FROM a
-  UNION ALL SELECT model_name, 'area_under_pr', area_under_pr FROM a
+  UNION ALL SELECT model_name, 'area_under_roc', area_under_roc FROM m LEFT JOIN a USING (model_name)
+  UNION ALL SELECT model_name, 'area_under_pr', area_under_pr FROM m LEFT JOIN a USING (model_name)
 )
-SELECT model_name, metric, '' AS item, {_r('CAST(value AS DOUBLE)')} AS value FROM parts
+SELECT model_name, metric, '' AS item, {_double('CAST(value AS DOUBLE)')} AS value FROM parts
 """
 
 _ERRORS = """
@@ -208,11 +208,11 @@ _ERRORS = """
   GROUP BY model_name
 """
 
-REGRESSION_RMSE = f"SELECT model_name, CAST(n_rows AS BIGINT) AS n_rows, {_r('sqrt(mse)')} AS rmse FROM ({_ERRORS}) e"
-REGRESSION_MSE = f"SELECT model_name, CAST(n_rows AS BIGINT) AS n_rows, {_r('mse')} AS mse FROM ({_ERRORS}) e"
-REGRESSION_MAE = f"SELECT model_name, CAST(n_rows AS BIGINT) AS n_rows, {_r('mae')} AS mae FROM ({_ERRORS}) e"
+REGRESSION_RMSE = f"SELECT model_name, CAST(n_rows AS BIGINT) AS n_rows, {_double('sqrt(mse)')} AS rmse FROM ({_ERRORS}) e"
+REGRESSION_MSE = f"SELECT model_name, CAST(n_rows AS BIGINT) AS n_rows, {_double('mse')} AS mse FROM ({_ERRORS}) e"
+REGRESSION_MAE = f"SELECT model_name, CAST(n_rows AS BIGINT) AS n_rows, {_double('mae')} AS mae FROM ({_ERRORS}) e"
 REGRESSION_R2 = (
-    f"SELECT model_name, CAST(n_rows AS BIGINT) AS n_rows, {_r('1 - ' + _div('sse', 'sst'))} AS r2"
+    f"SELECT model_name, CAST(n_rows AS BIGINT) AS n_rows, {_double('1 - ' + _div('sse', 'sst'))} AS r2"
     f" FROM ({_ERRORS}) e"
 )
 
@@ -224,14 +224,14 @@ WITH e AS ({_ERRORS}), parts AS (
   UNION ALL SELECT model_name, 'mae', mae FROM e
   UNION ALL SELECT model_name, 'r2', 1 - {_div('sse', 'sst')} FROM e
 )
-SELECT model_name, metric, '' AS item, {_r('value')} AS value FROM parts
+SELECT model_name, metric, '' AS item, {_double('value')} AS value FROM parts
 """
 
 MODEL_LEADERBOARD = f"""
 WITH m AS ({_BINARY_MATRIX}), a AS ({_AREAS})
 SELECT m.model_name, CAST(tp + fp + fn + tn AS BIGINT) AS n_rows,
-       {_r(_div('tp + tn', 'tp + fp + fn + tn'))} AS accuracy,
-       {_r('a.area_under_roc')} AS area_under_roc,
+       {_double(_div('tp + tn', 'tp + fp + fn + tn'))} AS accuracy,
+       {_double('a.area_under_roc')} AS area_under_roc,
        CASE WHEN a.area_under_roc IS NOT NULL
             THEN CAST(rank() OVER (PARTITION BY a.area_under_roc IS NULL
                                    ORDER BY a.area_under_roc DESC) AS INTEGER) END AS rank
@@ -252,8 +252,8 @@ c AS (
 )
 SELECT model_name, CAST(threshold AS DOUBLE) AS threshold, CAST(tp AS BIGINT) AS tp,
        CAST(fp AS BIGINT) AS fp, CAST(fn AS BIGINT) AS fn, CAST(tn AS BIGINT) AS tn,
-       {_r(_div('tp', 'tp + fp'))} AS precision, {_r(_div('tp', 'tp + fn'))} AS recall,
-       {_r(_div('2 * tp', '2 * tp + fp + fn'))} AS f1
+       {_double(_div('tp', 'tp + fp'))} AS precision, {_double(_div('tp', 'tp + fn'))} AS recall,
+       {_double(_div('2 * tp', '2 * tp + fp + fn'))} AS f1
 FROM c
 """
 
@@ -261,7 +261,7 @@ HOURLY_MODEL_ACCURACY = f"""
 SELECT model_name, date_trunc('hour', scored_at) AS hour_start,
        CAST(count(*) AS BIGINT) AS n_rows,
        CAST(count(*) FILTER (WHERE prediction = label) AS BIGINT) AS correct,
-       {_r(_div('count(*) FILTER (WHERE prediction = label)', 'count(*)'))} AS accuracy
+       {_double(_div('count(*) FILTER (WHERE prediction = label)', 'count(*)'))} AS accuracy
 FROM binary_scores WHERE label IS NOT NULL
 GROUP BY model_name, date_trunc('hour', scored_at)
 """
@@ -291,6 +291,6 @@ GROUP BY s.model_name
 """
 
 STREAM_REGRESSION_ERRORS = f"""
-SELECT model_name, CAST(n_rows AS BIGINT) AS n_rows, {_r('sqrt(mse)')} AS rmse, {_r('mae')} AS mae
+SELECT model_name, CAST(n_rows AS BIGINT) AS n_rows, {_double('sqrt(mse)')} AS rmse, {_double('mae')} AS mae
 FROM ({_ERRORS}) e
 """

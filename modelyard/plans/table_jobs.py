@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.functions.rounding import rounded
 from modelyard.operators import quality
 from modelyard.sources import tables as T
 from modelyard.workspace import job_dir, publish, write_table
@@ -42,9 +41,7 @@ def class_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, NaN and negative counts, range, mean and spread of every DOUBLE column."""
-    return rounded(
-        _union([quality.feature_profile(T.read_named(spark, data_dir, n), n) for n in T.TRAINING_TABLES])
-    )
+    return _union([quality.feature_profile(T.read_named(spark, data_dir, n), n) for n in T.TRAINING_TABLES])
 
 
 def feature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the table jobs and the closed-form model jobs.
 
 Naive Bayes and the isotonic fit have closed forms, so their SQL states the fitted
-values directly from the table. Doubles are rounded to 6 places, as the jobs do.
+values directly from the table. Doubles are compared within a small tolerance.
 """
 
 _TRAINING = ["binary_rows", "multiclass_rows", "regression_rows", "cluster_points"]
@@ -48,8 +48,8 @@ def _clean(c: str) -> str:
     return f"CASE WHEN NOT isnan({c}) THEN {c} END"
 
 
-def _r(expr: str) -> str:
-    return f"round({expr}, 6) + 0.0"
+def _double(expr: str) -> str:
+    return f"CAST({expr} AS DOUBLE)"
 
 
 FEATURE_PROFILE = " UNION ALL ".join(
@@ -57,8 +57,8 @@ FEATURE_PROFILE = " UNION ALL ".join(
            CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS n_null,
            CAST(count(*) FILTER (WHERE isnan({c})) AS BIGINT) AS n_nan,
            CAST(count(*) FILTER (WHERE {c} < 0) AS BIGINT) AS n_negative,
-           {_r(f"min({_clean(c)})")} AS min_value, {_r(f"max({_clean(c)})")} AS max_value,
-           {_r(f"avg({_clean(c)})")} AS mean, {_r(f"stddev_samp({_clean(c)})")} AS stddev
+           {_double(f"min({_clean(c)})")} AS min_value, {_double(f"max({_clean(c)})")} AS max_value,
+           {_double(f"avg({_clean(c)})")} AS mean, {_double(f"stddev_samp({_clean(c)})")} AS stddev
         FROM {t}"""
     for t, cols in _DOUBLES.items()
     for c in cols
@@ -128,11 +128,11 @@ _NB_FIT = f"""
 
 NAIVE_BAYES_PARAMETERS = f"""
 WITH f AS ({_NB_FIT})
-SELECT label, 'prior' AS term, {_r('prior')} AS value FROM f
-UNION ALL SELECT label, 'col_0', {_r('w0')} FROM f
-UNION ALL SELECT label, 'col_1', {_r('w1')} FROM f
-UNION ALL SELECT label, 'col_2', {_r('w2')} FROM f
-UNION ALL SELECT label, 'col_3', {_r('w3')} FROM f
+SELECT label, 'prior' AS term, {_double('prior')} AS value FROM f
+UNION ALL SELECT label, 'col_0', {_double('w0')} FROM f
+UNION ALL SELECT label, 'col_1', {_double('w1')} FROM f
+UNION ALL SELECT label, 'col_2', {_double('w2')} FROM f
+UNION ALL SELECT label, 'col_3', {_double('w3')} FROM f
 """
 
 NAIVE_BAYES_SCORES = f"""
@@ -144,8 +144,8 @@ s AS (
          f1.prior + r.col_0 * f1.w0 + r.col_1 * f1.w1 + r.col_2 * f1.w2 + r.col_3 * f1.w3 AS raw_1
   FROM ({_NB_ROWS}) r, f0, f1
 )
-SELECT row_id, label, {_r('raw_0')} AS raw_0, {_r('raw_1')} AS raw_1,
-       {_r('1 / (1 + exp(raw_0 - raw_1))')} AS probability_1,
+SELECT row_id, label, {_double('raw_0')} AS raw_0, {_double('raw_1')} AS raw_1,
+       {_double('1 / (1 + exp(raw_0 - raw_1))')} AS probability_1,
        CASE WHEN raw_1 > raw_0 THEN 1.0 ELSE 0.0 END AS prediction
 FROM s
 """
@@ -169,7 +169,7 @@ WITH r AS (
 ), suffix AS (
   SELECT a, b, min(m) OVER (PARTITION BY a ORDER BY b DESC ROWS UNBOUNDED PRECEDING) AS g FROM pairs
 )
-SELECT x AS col_0, {_r('max(g)')} AS fitted, CAST(any_value(n) AS BIGINT) AS n_rows
+SELECT x AS col_0, {_double('max(g)')} AS fitted, CAST(any_value(n) AS BIGINT) AS n_rows
 FROM suffix JOIN d ON d.x = suffix.b AND suffix.a <= d.x
 GROUP BY x
 """

@@ -14,6 +14,7 @@ import time
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
+from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,7 @@ from modelyard.plans.estimators import (
     normalise_name,
 )
 from modelyard.sources.tables import select_features
-from modelyard.workspace import ensure_checkpoint_dir, write_table
+from modelyard.workspace import checkpointed, ensure_checkpoint_dir, write_table
 
 REPORT_SCHEMA = "metric string, item string, value double"
 
@@ -69,43 +70,109 @@ def usable_rows(
     return usable
 
 
-def train(
-    spark: SparkSession,
+@dataclass
+class TrainingRows:
+    """Usable rows with their features packed into a vector, persisted for several fits."""
+
+    assembled: DataFrame
+    features: list[str]
+    label: str | None
+
+
+def training_rows(
     df: DataFrame,
-    estimator: str,
+    spec: EstimatorSpec,
     n_features: int = 4,
-    params: dict | None = None,
-    seed: int | None = DEFAULT_SEED,
     label: str = "label",
     keep: tuple[str, ...] = (),
     quarantine_path: str | None = None,
     features: list[str] | None = None,
-) -> TrainedRun:
-    """Fit ``estimator`` on the usable rows of ``df`` and score those rows.
+) -> TrainingRows:
+    """The rows of ``df`` that an estimator like ``spec`` can use, persisted.
 
     ``features`` defaults to the columns among col_0..col_{n_features-1} present,
     in table order. ``keep`` names extra columns (such as a row key) carried into
     the scored rows.
     """
-    ensure_checkpoint_dir(spark)
-    spec = ESTIMATORS[normalise_name(estimator)]
-    params = dict(params or {})
     features = features or select_features(df.columns, n_features)
     use_label = label if spec.family != CLUSTERING else None
     rows = usable_rows(df, features, use_label, spec.non_negative, quarantine_path)
     columns = [*keep, *features] + ([label] if use_label else [])
-    assembled = VectorAssembler(inputCols=features, outputCol="features").transform(
-        rows.select(*columns)
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    assembled = assembler.transform(rows.select(*columns)).persist(StorageLevel.MEMORY_AND_DISK)
+    return TrainingRows(assembled, features, use_label)
+
+
+def estimator_spec(estimator: str | Estimator) -> EstimatorSpec:
+    """What a registered name, or any MLlib estimator object, is and how it scores."""
+    if isinstance(estimator, str):
+        return ESTIMATORS[normalise_name(estimator)]
+    for spec in ESTIMATORS.values():
+        if type(estimator) is spec.build:
+            return spec
+    if estimator.hasParam("rawPredictionCol"):
+        family = CLASSIFICATION
+    else:
+        family = REGRESSION if estimator.hasParam("labelCol") else CLUSTERING
+    return EstimatorSpec(type(estimator).__name__, family, type(estimator), "rawPrediction")
+
+
+def _mean_by_first_feature(rows: TrainingRows) -> DataFrame:
+    """One weighted row per distinct first feature; an isotonic fit on them is the same."""
+    first = rows.features[0]
+    means = rows.assembled.groupBy(first).agg(
+        F.avg(rows.label).alias(rows.label), F.count(F.lit(1)).cast("double").alias("weight")
     )
-    assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
-    model_est = build_estimator(spec.name, params, seed)
-    if use_label and model_est.hasParam("labelCol"):
-        model_est.set(model_est.getParam("labelCol"), label)
+    return VectorAssembler(inputCols=[first], outputCol="features").transform(means)
+
+
+def fit_rows(
+    rows: TrainingRows, estimator: str | Estimator, params: dict | None = None, seed: int | None = DEFAULT_SEED
+) -> TrainedRun:
+    """Fit ``estimator``, a registered name or an MLlib object, and score the same rows.
+
+    ``params`` and ``seed`` apply to registered names; an object keeps its own settings.
+    """
+    ensure_checkpoint_dir(rows.assembled.sparkSession)
+    spec = estimator_spec(estimator)
+    params = dict(params or {})
+    if isinstance(estimator, str):
+        model_est = build_estimator(spec.name, params, seed)
+    else:
+        model_est = estimator.copy()
+    if rows.label and model_est.hasParam("labelCol"):
+        model_est.set(model_est.getParam("labelCol"), rows.label)
+    data = rows.assembled
+    if spec.name == "isotonic_regression":
+        data = _mean_by_first_feature(rows)
+        model_est.set(model_est.getParam("weightCol"), "weight")
     started = time.perf_counter()
-    model = model_est.fit(assembled)
+    model = model_est.fit(data)
     elapsed = time.perf_counter() - started
-    scored = model.transform(assembled)
-    return TrainedRun(spec, model, features, assembled, scored, params, elapsed)
+    return TrainedRun(
+        spec, model, rows.features, rows.assembled, model.transform(rows.assembled), params, elapsed
+    )
+
+
+def train(
+    spark: SparkSession,
+    df: DataFrame,
+    estimator: str | Estimator,
+    n_features: int = 4,
+    params: dict | None = None,
+    seed: int | None = DEFAULT_SEED,
+    label: str = "label",
+    keep: tuple[str, ...] = (),
+    quarantine_path: str | None = None,
+    features: list[str] | None = None,
+) -> TrainedRun:
+    """Fit ``estimator`` on the usable rows of ``df`` and score those rows.
+
+    See ``training_rows`` and ``fit_rows`` for the arguments.
+    """
+    spec = estimator_spec(estimator)
+    rows = training_rows(df, spec, n_features, label, keep, quarantine_path, features)
+    return fit_rows(rows, estimator, params, seed)
 
 
 def train_vectors(
@@ -171,7 +238,8 @@ def multiclass_classifier_report(run: TrainedRun, label: str = "label") -> DataF
     """Pair counts, per-class counts and rates, rows, accuracy and weighted means."""
     scored = run.scored.select(F.col(label).alias("label"), "prediction")
     keys: list[str] = []
-    counts = cm.confusion_counts(scored, keys)
+    # Stored once: every metric below comes from these few counts, not from scoring again.
+    counts = checkpointed(cm.confusion_counts(scored, keys))
     per_class = cm.per_class_confusion(counts, keys)
     return reports.multiclass_report(counts, per_class, cm.multiclass_summary(per_class, keys), keys)
 

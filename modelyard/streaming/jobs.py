@@ -16,12 +16,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.functions.rounding import rounded
 from modelyard.operators import scorelog
 from modelyard.operators.quality import split_usable
 from modelyard.plans.estimators import build_estimator
 from modelyard.sources.tables import read_named, select_features
-from modelyard.streaming.sinks import BatchFilesSink, MergeSink, UpsertSink
+from modelyard.streaming.sinks import BatchFilesSink, BatchSink, merge_batches, UpsertSink
 from modelyard.streaming.sources import stream_table
 from modelyard.workspace import VersionedTable, ensure_checkpoint_dir, job_dir, path_exists
 
@@ -65,32 +64,33 @@ def stream_hourly_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-model hourly accuracy kept current as scores arrive, late rows included."""
     folder = job_dir(spark, "stream_hourly_accuracy", data_dir)
     scores = stream_table(spark, data_dir, "binary_scores").where(F.col("label").isNotNull())
-    hourly = scores.groupBy("model_name", F.date_trunc("hour", "scored_at").alias("hour_start")).agg(
+    hourly = scores.groupBy("model_name", scorelog.utc_hour("scored_at").alias("hour_start")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
         F.count_if(F.col("prediction") == F.col("label")).cast("bigint").alias("correct"),
     )
     hourly = hourly.withColumn("accuracy", F.col("correct") / F.col("n_rows"))
     table = VersionedTable(spark, f"{folder}/result")
     _run(hourly, UpsertSink(table, ["model_name", "hour_start"]), f"{folder}/checkpoint")
-    return rounded(
-        _kept_table(
+    return _kept_table(
             spark,
             table,
             "model_name string, hour_start timestamp, n_rows bigint, correct bigint, accuracy double",
         )
-    )
 
 
 def stream_latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current score per (model_name, row_id), merged in as scoring rows arrive.
 
-    The current-scores table itself is the state: each micro-batch is reduced to its
-    newest row per key and folded into the table, where only a newer score wins.
+    Each micro-batch adds its newest row per key as a small table of its own. When the run
+    has taken all files, these are folded into the current-scores table at once, where
+    only a newer score wins; so the table is rewritten once a run and not once a batch.
     """
     folder = job_dir(spark, "stream_latest_scores", data_dir)
     scores = stream_table(spark, data_dir, "binary_scores")
     table = VersionedTable(spark, f"{folder}/current")
-    _run(scores, MergeSink(table, scorelog.merge_latest), f"{folder}/checkpoint", mode="append")
+    newest = VersionedTable(spark, f"{folder}/newest")
+    _run(scores, BatchSink(newest, scorelog.latest_scores), f"{folder}/checkpoint", mode="append")
+    merge_batches(table, newest, scorelog.merge_latest)
     return _kept_table(
         spark,
         table,
@@ -113,15 +113,13 @@ def stream_regression_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     table = VersionedTable(spark, f"{folder}/result")
     _run(errors, UpsertSink(table, ["model_name"]), f"{folder}/checkpoint")
-    return rounded(
-        _kept_table(spark, table, "model_name string, n_rows bigint, rmse double, mae double")
-    )
+    return _kept_table(spark, table, "model_name string, n_rows bigint, rmse double, mae double")
 
 
 def _naive_bayes_model(spark: SparkSession, data_dir: str, folder: str, features: list[str]):
     """Naive Bayes fitted once on the whole table, stored beside the stream's output."""
     path = f"{folder}/model"
-    if path_exists(spark, path + "/metadata"):
+    if path_exists(spark, path + "/complete/_SUCCESS"):
         return PipelineModel.load(path)
     ensure_checkpoint_dir(spark)
     rows, _ = split_usable(read_named(spark, data_dir, "binary_rows"), features, "label", True)
@@ -130,6 +128,8 @@ def _naive_bayes_model(spark: SparkSession, data_dir: str, folder: str, features
         stages=[VectorAssembler(inputCols=features, outputCol="features"), build_estimator("naive_bayes").fit(assembled)]
     )
     model.write().overwrite().save(path)
+    # Written last: a model folder without it was left by a run that stopped while saving.
+    write_table(spark.range(1), f"{path}/complete")
     return model
 
 
@@ -161,4 +161,4 @@ def stream_naive_bayes_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.createDataFrame(
             [], "row_id bigint, label double, raw_0 double, raw_1 double, probability_1 double, prediction double"
         )
-    return rounded(spark.read.parquet(scores).drop("batch"))
+    return spark.read.parquet(scores).drop("batch")

@@ -35,15 +35,30 @@ class UpsertSink:
         self.table.write(merged, version=batch_id)
 
 
-class MergeSink:
-    """Fold each batch into the table with ``merge(previous, batch)``."""
+class BatchSink:
+    """Store ``reduce(batch)`` as the version named after the batch."""
 
-    def __init__(self, table: VersionedTable, merge: Callable[[DataFrame | None, DataFrame], DataFrame]):
+    def __init__(self, table: VersionedTable, reduce: Callable[[DataFrame], DataFrame]):
         self.table = table
-        self.merge = merge
+        self.reduce = reduce
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.write(self.merge(_before(self.table, batch_id), batch), version=batch_id)
+        self.table.write(self.reduce(batch), version=batch_id)
+
+
+def merge_batches(
+    table: VersionedTable, batches: VersionedTable, merge: Callable[[DataFrame | None, DataFrame], DataFrame]
+) -> None:
+    """Fold the batches stored since ``table``'s version into its next one.
+
+    The new version has the number of the last batch in it, so a repeated call, or a
+    run that stopped before merging, neither skips a batch nor takes one twice.
+    """
+    done = table.current_version()
+    new = [v for v in finished_versions(batches.spark, batches.folder) if done is None or v > done]
+    if new:
+        stored = batches.spark.read.parquet(*[f"{batches.folder}/v={v}" for v in new])
+        table.write(merge(table.read(), stored), version=new[-1])
 
 
 class BatchFilesSink:

@@ -15,17 +15,21 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Table ``name`` as a streaming DataFrame, new files becoming new micro-batches.
 
+    Each micro-batch takes all files that are there, or at most ``files_per_batch``.
+
     A stream needs its schema up front: it is the stored schema, checked against the
     table's expected one. A table stored as a single file is watched through its
     folder with a file-name filter.
     """
     path = table_path(data_dir, name)
     schema = read_table(spark, path, TABLE_SCHEMAS.get(name)).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if _is_file(spark, path):
         folder, file_name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", file_name).parquet(folder)

@@ -82,6 +82,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def content_stamp(spark: SparkSession, path: str) -> str:
+    """A short text that changes when the files of the table at ``path`` do."""
+    fs, hpath = _filesystem(spark, path)
+    files = []
+    if fs.exists(hpath):
+        found = fs.listFiles(hpath, True)
+        while found.hasNext():
+            status = found.next()
+            files.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return input_key(*sorted(files))
+
+
 def finished_versions(spark: SparkSession, folder: str) -> list[int]:
     """Version numbers under ``folder`` whose write completed (``v=<n>/_SUCCESS``)."""
     fs, hpath = _filesystem(spark, folder)

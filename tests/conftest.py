@@ -85,3 +85,31 @@ def normalise(value):
 def rows_of(rows) -> list:
     out = [tuple(normalise(v) for v in r) for r in rows]
     return sorted(out, key=lambda r: tuple((v is None, str(v)) for v in r))
+
+
+def assert_same_rows(got, want) -> None:
+    """Equal rows in any order; doubles may differ by a millionth, relative to their size."""
+    import math
+
+    def plain(value):
+        if hasattr(value, "tolist"):
+            value = value.tolist()
+        if isinstance(value, (list, tuple)):
+            return tuple(plain(v) for v in value)
+        return value if isinstance(value, float) else normalise(value)
+
+    def order(row):
+        exact = [str(v) for v in row if not isinstance(v, (float, tuple))]
+        return exact, [str(normalise(v)) for v in row]
+
+    def close(a, b):
+        if isinstance(a, tuple) and isinstance(b, tuple):
+            return len(a) == len(b) and all(map(close, a, b))
+        if isinstance(a, float) and isinstance(b, float):
+            return math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-9) or (math.isnan(a) and math.isnan(b))
+        return a == b
+
+    got, want = (sorted((tuple(map(plain, r)) for r in rows), key=order) for rows in (got, want))
+    assert len(got) == len(want)
+    for a, b in zip(got, want):
+        assert close(a, b), (a, b)

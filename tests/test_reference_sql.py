@@ -10,7 +10,7 @@ from modelyard.plans import run_plan, run_plan_sql, score_logs, score_logs_sql,
 from modelyard.plans import model_jobs
 from modelyard.streaming import jobs as streams
 
-from .conftest import duck, rows_of
+from .conftest import assert_same_rows, duck
 
 CASES = [
     (score_logs.confusion_counts, score_logs_sql.CONFUSION_COUNTS),
@@ -61,6 +61,4 @@ def test_job_matches_reference_sql(spark, data_root, job, sql, data):
     data_dir = f"{data_root}/{data}"
     if not os.path.isdir(data_dir):
         pytest.skip(f"no {data} tables")
-    got = rows_of(job(spark, data_dir).collect())
-    want = rows_of(duck(data_dir).execute(sql).fetchall())
-    assert got == want
+    assert_same_rows(job(spark, data_dir).collect(), duck(data_dir).execute(sql).fetchall())
