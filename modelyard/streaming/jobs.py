@@ -22,7 +22,7 @@ from modelyard.plans.estimators import build_estimator
 from modelyard.sources.tables import read_named, select_features
 from modelyard.streaming.sinks import BatchFilesSink, BatchSink, merge_batches, UpsertSink
 from modelyard.streaming.sources import stream_table
-from modelyard.workspace import VersionedTable, ensure_checkpoint_dir, job_dir, path_exists
+from modelyard.workspace import VersionedTable, ensure_checkpoint_dir, job_dir, path_exists, write_table
 
 
 def _run(stream: DataFrame, sink, checkpoint: str, mode: str = "update") -> None:
