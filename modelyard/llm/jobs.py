@@ -105,4 +105,4 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "size", "source_size", "target",
         (F.col("size") * F.size("positions")).alias("taken"),
         F.array_min("positions").alias("first_position"),
-    ).orderBy(F.asc_nulls_last("first_position"))
+    ).orderBy(F.asc_nulls_last("first_position"), "doc_id")
