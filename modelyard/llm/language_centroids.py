@@ -12,10 +12,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.llm.term_vectors import batches, inverse_frequencies, sample_matrix, unit_rows
+from modelyard.llm.term_vectors import batches, inverse_frequencies, labelled_sample, sample_matrix, unit_rows
 from modelyard.llm.text_arrays import byte_ngram_counts
 
 BUCKETS = 4_096
@@ -72,19 +72,13 @@ def cluster_directions(vectors: np.ndarray, count: int) -> np.ndarray:
 
 
 def fit_languages(labelled: DataFrame, per_language: int = 500, centroids: int = 4) -> LanguageModel:
-    """Fit on up to ``per_language`` rows of each ``lang`` in ``labelled`` (``doc_id, text, lang``).
+    """Fit on up to ``per_language`` ids of each ``lang`` in ``labelled`` (``doc_id, text, lang``).
 
     The sample takes the smallest hashes of ``doc_id``, so reruns agree. Rows without a language
     or without a text don't count. Without any row left, the model has no language.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        labelled.where("lang is not null and text is not null")
-        .select("doc_id", "lang", F.row_number().over(order).alias("place"))
-        .where(F.col("place") <= per_language)
-        .select("doc_id", "lang")
-    )
-    sample = labelled.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    usable = labelled.where("lang is not null and text is not null")
+    sample = labelled_sample(usable, "lang", usable, per_language)
     languages, terms = sample_matrix(sample, "lang", count_letter_trigrams)
     if not len(languages):
         nothing = np.zeros((0, BUCKETS), np.float32)

@@ -12,10 +12,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.llm.term_vectors import batches, inverse_frequencies, sample_matrix, unit_rows
+from modelyard.llm.term_vectors import batches, inverse_frequencies, labelled_sample, sample_matrix, unit_rows
 from modelyard.llm.text_arrays import byte_ngram_counts, word_hashes
 
 BUCKETS = 4_096
@@ -66,19 +66,12 @@ def truncated_basis(matrix: np.ndarray, rank: int) -> np.ndarray:
 def fit_neighbours(
     labelled: DataFrame, docs: DataFrame, per_label: int = 1_500, rank: int = 64, neighbours: int = 25
 ) -> NeighbourModel:
-    """Fit on up to ``per_label`` rows of each label of ``labelled`` (``doc_id, label``: 0 or 1).
+    """Fit on up to ``per_label`` ids of each label of ``labelled`` (``doc_id, label``: 0 or 1).
 
     Their texts come from ``docs``. The sample takes the smallest hashes of ``doc_id``, so
     reruns agree. Null labels, and ids that ``docs`` doesn't have, don't count.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        labelled.where("label in (0, 1)")
-        .select("doc_id", "label", F.row_number().over(order).alias("place"))
-        .where(F.col("place") <= per_label)
-        .select("doc_id", "label")
-    )
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    sample = labelled_sample(labelled.where("label in (0, 1)"), "label", docs, per_label)
     labels, terms = sample_matrix(sample, "label", count_quality_terms)
     if not len(labels):
         raise ValueError("no labelled row has a text; there is nothing to learn from")

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Texts turned into vectors at once.
@@ -20,6 +20,31 @@ def batches(texts: pa.Array, count_terms: Callable[[bytes], np.ndarray]) -> Iter
         yield np.log1p(np.stack([count_terms(t or b"") for t in part]).astype(np.float32))
 
 
+def labelled_sample(labelled: DataFrame, label: str, docs: DataFrame, most: int) -> DataFrame:
+    """``doc_id, text`` and ``label`` for up to ``most`` ids of each label in ``labelled``.
+
+    The ids with the smallest hashes are taken, so reruns agree. Only about twice as many as
+    needed are sorted, however frequent a label is. Texts come from ``docs``; of several for one
+    id, the smallest counts.
+    """
+    hashed = F.xxhash64("doc_id")
+    sizes = labelled.groupBy(label).agg(F.approx_count_distinct("doc_id").alias("ids"))
+    order = Window.partitionBy(label).orderBy(hashed, "doc_id")
+    chosen = (
+        labelled.select("doc_id", label)
+        .where("doc_id is not null")
+        .join(F.broadcast(sizes), label)
+        .where((hashed / 2.0**64 + 0.5) * F.col("ids") < 2 * most + 100)
+        .select("doc_id", label)
+        .distinct()
+        .withColumn("place", F.row_number().over(order))
+        .where(F.col("place") <= most)
+        .drop("place")
+    )
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return found.groupBy("doc_id", label).agg(F.min("text").alias("text"))
+
+
 def sample_matrix(
     sample: DataFrame, label: str, count_terms: Callable[[bytes], np.ndarray]
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -10,12 +10,14 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from modelyard.llm import (
     curriculum, language_centroids, licence_rules, near_duplicates, packing, quality_neighbours,
     quality_votes, section_tokens,
 )
+from modelyard.llm.term_vectors import labelled_sample
 from modelyard.llm.text_arrays import byte_ngram_counts, shingle_set, word_hashes
 from modelyard.llm.word_tokens import WordTokens, read_vocabulary
 
@@ -183,6 +185,19 @@ def test_vote_filter_keeps_rows_whole(docs, odd_docs, empty_docs):
     assert quality_votes.keep_good_texts(empty_docs).count() == 0
 
 
+def test_samples_hold_the_smallest_hashes_of_each_label(spark):
+    common = spark.range(20_000).selectExpr("id doc_id", "'common' label", "concat('t', id) text")
+    rare = spark.range(20_000, 20_030).selectExpr("id doc_id", "'rare' label", "concat('t', id) text")
+    repeated = spark.range(9_000).selectExpr("7L doc_id", "'common' label", "'t7' text")
+    unnamed = spark.range(500).selectExpr("cast(null as long) doc_id", "'rare' label", "'none' text")
+    rows = common.union(rare).union(repeated).union(unnamed)
+    found = labelled_sample(rows, "label", rows, 50).collect()
+    hashes = common.select("doc_id", F.xxhash64("doc_id")).collect()
+    smallest = {r[0] for r in sorted(hashes, key=lambda r: r[1])[:50]}
+    assert {r.doc_id for r in found} == smallest | set(range(20_000, 20_030))
+    assert len(found) == 80 and all(r.text == f"t{r.doc_id}" for r in found)
+
+
 def test_languages_of_held_out_texts(spark, mid_dir, odd_docs, empty_docs):
     table = spark.read.parquet(f"{mid_dir}/documents.parquet")
     model = language_centroids.fit_languages(table.where("doc_id % 3 != 0"))
