@@ -268,3 +268,42 @@ def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return bins.join(curves.curve_areas(points).select("model_name", "area_under_roc"), "model_name")
+
+
+def model_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each two-class model's accuracy and exact ROC area per UTC day, against its first seven days.
+
+    A row of the first week counts for its day and for the week, so both kinds of period are
+    measured in the same passes. Period 0 is the week, and period n is day n of the model.
+    """
+    scores = _binary_scores(spark, data_dir).where(F.col("label").isNotNull())
+    scores = scores.withColumn("day", scorelog.utc_day("scored_at"))
+    first = scores.groupBy("model_name").agg(F.min("day").alias("first_day"))
+    number = F.date_diff("day", "first_day") + 1
+    dated = scores.join(first, "model_name").select(
+        "model_name", "label", "prediction", "score",
+        F.explode(F.when(number <= 7, F.array(F.lit(0), number)).otherwise(F.array(number))).alias("period"),
+    )
+    keys = ["model_name", "period"]
+    areas = curves.curve_areas(curves.roc_points(dated, keys), keys)
+    measured = dated.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+    )
+    measured = checkpointed(measured.join(areas.drop("area_under_pr"), keys, "left"))
+    week = measured.where("period = 0").select(
+        "model_name", F.col("accuracy").alias("first_week_accuracy"), F.col("area_under_roc").alias("first_week_area")
+    )
+    days = measured.where("period > 0").join(week, "model_name").join(first, "model_name")
+    return days.select(
+        "model_name", F.date_add("first_day", F.col("period") - 1).alias("day"), "n_rows", "accuracy",
+        "area_under_roc", "first_week_accuracy", "first_week_area",
+        (F.col("accuracy") - F.col("first_week_accuracy")).alias("accuracy_change"),
+        (F.col("area_under_roc") - F.col("first_week_area")).alias("area_change"),
+    )
+
+
+def paired_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of two-class models, compared on the training rows that both have scored."""
+    latest = scorelog.latest_scores(_binary_scores(spark, data_dir))
+    return scorelog.paired_outcomes(latest, read_named(spark, data_dir, "binary_rows"))

@@ -294,3 +294,50 @@ STREAM_REGRESSION_ERRORS = f"""
 SELECT model_name, CAST(n_rows AS BIGINT) AS n_rows, {_double('sqrt(mse)')} AS rmse, {_double('mae')} AS mae
 FROM ({_ERRORS}) e
 """
+
+
+def _mean_rank_area(period: str) -> str:
+    """The ROC area per model and ``period`` from the mean ranks of the positive rows."""
+    return f"""
+  SELECT model_name, {period} AS period,
+         CASE WHEN count(*) FILTER (WHERE label = 1.0) > 0 AND count(*) FILTER (WHERE label <> 1.0) > 0
+              THEN (sum(mean_rank) FILTER (WHERE label = 1.0)
+                    - count(*) FILTER (WHERE label = 1.0) * (count(*) FILTER (WHERE label = 1.0) + 1) / 2)
+                   / (CAST(count(*) FILTER (WHERE label = 1.0) AS DOUBLE) * count(*) FILTER (WHERE label <> 1.0))
+         END AS area
+  FROM (SELECT *, rank() OVER (PARTITION BY model_name, {period} ORDER BY score)
+                  + (count(*) OVER (PARTITION BY model_name, {period}, score) - 1) / 2 AS mean_rank
+        FROM dated WHERE score IS NOT NULL AND NOT isnan(score)) ranked
+  GROUP BY model_name, {period}
+"""
+
+
+MODEL_DRIFT_BY_DAY = f"""
+WITH labelled AS (SELECT *, CAST(floor(epoch(scored_at) / 86400) AS INTEGER) AS d
+                  FROM binary_scores WHERE label IS NOT NULL),
+dated AS (SELECT *, d < min(d) OVER (PARTITION BY model_name) + 7 AS early FROM labelled),
+day_area AS ({_mean_rank_area('d')}),
+week_area AS ({_mean_rank_area('early')}),
+days AS (SELECT model_name, d, count(*) AS n_rows, avg(CAST(prediction = label AS INTEGER)) AS accuracy
+         FROM dated GROUP BY model_name, d),
+weeks AS (SELECT model_name, avg(CAST(prediction = label AS INTEGER)) AS accuracy
+          FROM dated WHERE early GROUP BY model_name)
+SELECT days.model_name, DATE '1970-01-01' + days.d AS day, days.n_rows, days.accuracy, day_area.area,
+       weeks.accuracy, week_area.area, days.accuracy - weeks.accuracy, day_area.area - week_area.area
+FROM days JOIN weeks USING (model_name)
+LEFT JOIN day_area ON day_area.model_name = days.model_name AND day_area.period = days.d
+LEFT JOIN week_area ON week_area.model_name = days.model_name AND week_area.period
+"""
+
+PAIRED_MODEL_COMPARISON = f"""
+WITH latest AS ({LATEST_SCORE_PER_ROW}),
+truth AS (SELECT DISTINCT row_id, label AS truth FROM binary_rows WHERE label IS NOT NULL AND NOT isnan(label)),
+judged AS (SELECT model_name, row_id, prediction = truth AS correct FROM latest JOIN truth USING (row_id))
+SELECT a.model_name AS model_a, b.model_name AS model_b, count(*) AS n_rows,
+       count(*) FILTER (WHERE a.correct AND b.correct) AS both_right,
+       count(*) FILTER (WHERE a.correct AND NOT b.correct) AS a_only_right,
+       count(*) FILTER (WHERE NOT a.correct AND b.correct) AS b_only_right,
+       count(*) FILTER (WHERE NOT a.correct AND NOT b.correct) AS both_wrong
+FROM judged a JOIN judged b ON a.row_id = b.row_id AND a.model_name < b.model_name
+GROUP BY a.model_name, b.model_name
+"""

@@ -104,9 +104,15 @@ def training_rows(
 
 
 def estimator_spec(estimator: str | Estimator) -> EstimatorSpec:
-    """What a registered name, or any MLlib estimator object, is and how it scores."""
+    """What a registered name, or any MLlib estimator object, is and how it scores.
+
+    Raises ``TypeError`` for an object that is no classifier, regressor or clusterer.
+    """
     if isinstance(estimator, str):
         return ESTIMATORS[normalise_name(estimator)]
+    predicts = isinstance(estimator, Estimator) and all(map(estimator.hasParam, ("featuresCol", "predictionCol")))
+    if not predicts:
+        raise TypeError(f"{type(estimator).__name__} is no classifier, regressor or clusterer")
     for spec in ESTIMATORS.values():
         if type(estimator) is spec.build:
             return spec

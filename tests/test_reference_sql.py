@@ -37,6 +37,8 @@ CASES = [
     (score_logs.hourly_model_accuracy, score_logs_sql.HOURLY_MODEL_ACCURACY),
     (score_logs.latest_score_per_row, score_logs_sql.LATEST_SCORE_PER_ROW),
     (score_logs.score_label_consistency, score_logs_sql.SCORE_LABEL_CONSISTENCY),
+    (score_logs.model_drift_by_day, score_logs_sql.MODEL_DRIFT_BY_DAY),
+    (score_logs.paired_model_comparison, score_logs_sql.PAIRED_MODEL_COMPARISON),
     (table_jobs.table_shape, table_jobs_sql.TABLE_SHAPE),
     (table_jobs.select_features, table_jobs_sql.SELECT_FEATURES),
     (table_jobs.class_labels, table_jobs_sql.CLASS_LABELS),
