@@ -16,7 +16,7 @@ from modelyard.operators import regression as reg
 from modelyard.operators import curves
 from modelyard.plans import training as tr
 from modelyard.sources.tables import read_named
-from modelyard.workspace import job_dir, publish, write_table
+from modelyard.workspace import job_dir, passing_tables, publish, write_table
 
 BINARY = "binary_rows"
 MULTI = "multiclass_rows"
@@ -43,7 +43,8 @@ def _finish(spark, job, data_dir, run: tr.TrainedRun, result: DataFrame, name="r
 
 def _report_job(spark, data_dir, job, table, estimator, params=None) -> DataFrame:
     run = _fit(spark, data_dir, job, table, estimator, params)
-    return _finish(spark, job, data_dir, run, tr.report(run))
+    with passing_tables(spark):
+        return _finish(spark, job, data_dir, run, tr.report(run))
 
 
 # Two-class classifiers on binary_rows.
@@ -370,7 +371,8 @@ def embedding_softmax_report(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(flagged.where(F.col("reason").isNotNull()), f"{out}/quarantine")
     usable = flagged.where(F.col("reason").isNull())
     run = tr.train_vectors(spark, usable, "logistic_regression", "embedding")
-    return _finish(spark, job, data_dir, run, tr.multiclass_classifier_report(run))
+    with passing_tables(spark):
+        return _finish(spark, job, data_dir, run, tr.multiclass_classifier_report(run))
 
 
 def logistic_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -378,8 +380,9 @@ def logistic_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     job = "logistic_roc_curve"
     run = _fit(spark, data_dir, job, BINARY, "logistic_regression")
     scored = run.scored.select("label", vector_to_array("probability")[1].alias("score"))
-    curve = curves.roc_curve(curves.roc_points(scored, []), []).select("point", "threshold", "fpr", "tpr")
-    return _finish(spark, job, data_dir, run, curve, name="curve")
+    with passing_tables(spark):
+        curve = curves.roc_curve(curves.roc_points(scored, []), []).select("point", "threshold", "fpr", "tpr")
+        return _finish(spark, job, data_dir, run, curve, name="curve")
 
 
 def linear_residuals(spark: SparkSession, data_dir: str) -> DataFrame:

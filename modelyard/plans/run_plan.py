@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from modelyard.plans import training as tr
 from modelyard.plans.estimators import CLUSTERING, DEFAULT_SEED, ESTIMATORS
 from modelyard.sources.tables import LABELLED_TABLES, TRAINING_TABLES, read_named, table_path
-from modelyard.workspace import content_stamp, job_dir, path_exists, publish, write_table
+from modelyard.workspace import content_stamp, job_dir, passing_tables, path_exists, publish, write_table
 
 BINARY_ONLY = sorted(name for name, spec in ESTIMATORS.items() if spec.binary_only)
 CLUSTERERS = sorted(name for name, spec in ESTIMATORS.items() if spec.family == CLUSTERING)
@@ -113,20 +113,21 @@ def _write_run(spark: SparkSession, rows: tr.TrainingRows, run, folder: str) ->
         seed = run["seed"] if run["seed"] is not None else DEFAULT_SEED
         trained = tr.fit_rows(rows, run["estimator"], tr.parse_params(run["params"]), seed)
         started = time.perf_counter()
-        report = tr.report(trained).cache()
-        try:
-            report.count()
-            timings = spark.createDataFrame(
-                [
-                    ("fit_seconds", "", trained.fit_seconds),
-                    ("metric_seconds", "", time.perf_counter() - started),
-                ],
-                tr.REPORT_SCHEMA,
-            )
-            whole = report.unionByName(timings).select(*_header(run), "metric", "item", "value")
-            write_table(whole, folder, files=1)
-        finally:
-            report.unpersist()
+        with passing_tables(spark):
+            report = tr.report(trained).cache()
+            try:
+                report.count()
+                timings = spark.createDataFrame(
+                    [
+                        ("fit_seconds", "", trained.fit_seconds),
+                        ("metric_seconds", "", time.perf_counter() - started),
+                    ],
+                    tr.REPORT_SCHEMA,
+                )
+                whole = report.unionByName(timings).select(*_header(run), "metric", "item", "value")
+                write_table(whole, folder, files=1)
+            finally:
+                report.unpersist()
     except Exception as error:  # a failing run is reported, and the others go on
         return f"{type(error).__name__}: {error}"
     return None

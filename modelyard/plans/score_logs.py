@@ -16,7 +16,7 @@ from modelyard.operators import curves, reports
 from modelyard.operators import regression as reg
 from modelyard.operators import scorelog
 from modelyard.sources.tables import read_named
-from modelyard.workspace import VersionedTable, checkpointed, job_dir, publish
+from modelyard.workspace import VersionedTable, checkpointed, job_dir, passing_tables, publish
 
 MODEL = ["model_name"]
 
@@ -98,11 +98,11 @@ def weighted_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multiclass_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every multiclass metric of every stored model in one long table, written out."""
-    counts = checkpointed(cm.confusion_counts(_class_scores(spark, data_dir)))
-    per_class = cm.per_class_confusion(counts)
-    report = reports.multiclass_report(counts, per_class, cm.multiclass_summary(per_class), MODEL)
-    out = job_dir(spark, "multiclass_report", data_dir)
-    return publish(report, f"{out}/report")
+    with passing_tables(spark):
+        counts = checkpointed(cm.confusion_counts(_class_scores(spark, data_dir)))
+        per_class = cm.per_class_confusion(counts)
+        report = reports.multiclass_report(counts, per_class, cm.multiclass_summary(per_class), MODEL)
+        return publish(report, job_dir(spark, "multiclass_report", data_dir) + "/report")
 
 
 def _exact_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,10 +146,10 @@ def binary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, rates and exact curve areas of every two-class model, written out."""
     scores = _binary_scores(spark, data_dir)
     matrix = cm.binary_confusion(cm.confusion_counts(scores))
-    areas = curves.curve_areas(curves.roc_points(scores))
-    report = reports.binary_report(matrix, areas, MODEL)
-    out = job_dir(spark, "binary_report", data_dir)
-    return publish(report, f"{out}/report")
+    with passing_tables(spark):
+        areas = curves.curve_areas(curves.roc_points(scores))
+        report = reports.binary_report(matrix, areas, MODEL)
+        return publish(report, job_dir(spark, "binary_report", data_dir) + "/report")
 
 
 def _errors(spark: SparkSession, data_dir: str) -> DataFrame:

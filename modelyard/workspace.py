@@ -10,9 +10,14 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared working folder, read from the session."""
@@ -62,14 +67,35 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
     Writing a Parquet table costs one job, where ``DataFrame.checkpoint`` computes
     the plan once for its action and once more to save it. The table stays in the
-    shared folder after the run; later DataFrames may still read it.
+    shared folder after the run, as later DataFrames may still read it, unless it is
+    written inside ``passing_tables``.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/modelyard/intermediate/{uuid.uuid4().hex}"
+    passing = _passing.get()
+    if passing is not None:
+        passing.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``checkpointed`` writes inside, when the block ends.
+
+    For jobs that store their result before they return it. It covers the calling thread.
+    """
+    paths: list[str] = []
+    outer = _passing.set(paths)
+    try:
+        yield
+    finally:
+        _passing.reset(outer)
+        for path in paths:
+            fs, hpath = _filesystem(spark, path)
+            fs.delete(hpath, True)
+
+
 def _filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

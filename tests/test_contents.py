@@ -16,6 +16,7 @@ from modelyard.operators import curves, reports, scorelog
 from modelyard.plans import model_jobs, run_plan, score_logs
 from modelyard.plans import training as tr
 from modelyard.sources.tables import read_named
+from modelyard.workspace import shared_dir
 
 from .conftest import duck
 
@@ -187,3 +188,15 @@ def test_every_point_belongs_to_its_nearest_centre(spark, small_dir):
     points = np.array([r.features.toArray() for r in rows])
     nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
     assert (nearest == [r.prediction for r in rows]).all()
+
+
+def test_published_reports_leave_no_passing_tables(spark, small_dir):
+    folder = os.path.join(shared_dir(spark).removeprefix("file:"), "modelyard", "intermediate")
+
+    def tables():
+        return set(os.listdir(folder)) if os.path.isdir(folder) else set()
+
+    before = tables()
+    for job in (score_logs.binary_report, score_logs.multiclass_report, model_jobs.tree_multiclass):
+        assert job(spark, small_dir).count() > 0
+        assert tables() == before
