@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.llm import curriculum, near_duplicates, packing, quality_neighbours, quality_votes
-from modelyard.workspace import checkpointed
+from modelyard.workspace import checkpointed, job_dir, passing_tables, publish
 
 
 def drop_by_votes(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,8 +51,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table in ``data_dir``."""
+    """All stages over the ``documents`` table in ``data_dir``.
+
+    Each stage's result is kept as a table of its own; what a stage wrote on the way goes.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = checkpointed(stage(spark, docs, data_dir))
+    for name, stage in STAGES:
+        folder = job_dir(spark, f"corpus/{name.replace(' ', '_')}", data_dir)
+        with passing_tables(spark):
+            docs = publish(stage(spark, docs, data_dir), folder, files=None)
     return docs
