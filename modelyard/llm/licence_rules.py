@@ -1,12 +1,15 @@
 """Finds licences by recognising their sentences and the order in which they come.
 
-Each text is cut into sentences, which are normalised and looked up among known licence
-sentences. The identifiers found, in order, are matched against rules; a rule is a
-sequence of identifiers that stands for a licence. All of it is one DataFrame projection.
+Each text is cut into sentences, which are normalised and numbered. Known licence sentences are
+found where they start and end with a sentence of the text. The identifiers found, in order, are
+matched against rules; a rule is a sequence of identifiers that stands for a licence. All of it is
+one DataFrame projection.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,6 +74,30 @@ def sentences(text: str) -> Column:
     return F.coalesce(F.split(text, _SENTENCE_END), F.array().cast("array<string>"))
 
 
+def _numbered(text: str, longest: int | None = None) -> Column:
+    """Column ``text`` as one string: ``|``, number and normalised words of each sentence.
+
+    Sentences of more than ``longest`` characters have no words.
+    """
+    def marked(sentence: Column, number: Column) -> Column:
+        words = normalised(sentence)
+        if longest is not None:
+            words = F.when(F.length(sentence) <= longest, words).otherwise("")
+        return F.concat(F.lit("|"), number.cast("string"), F.lit(" "), words)
+
+    return F.array_join(F.transform(sentences(text), marked), "")
+
+
+def _pattern(numbered: list[str]) -> str:
+    """Finds known sentences, the longest first, in a numbered text.
+
+    Where a known sentence has an end inside, such as a colon, the text may have one too.
+    """
+    known = [re.sub(r"\|\d+ ", "|", text).strip("|") for text in numbered]
+    known = [re.sub(r"\|+", r"(?:\\|\\d+)? ", text) for text in sorted(known, key=lambda k: (-len(k), k))]
+    return rf"\|\d+ (?:{'|'.join(known)})(?=\||$)"
+
+
 def _matches(found: Column, rules: list[tuple[str, str]]) -> Column:
     """Licences of the rules that fit, without those whose sentences a longer fitting rule covers."""
     line = F.concat(F.lit(" "), F.array_join(found, " "), F.lit(" "))
@@ -96,19 +123,21 @@ def scan_licences(
     rules = read_rows(RULES) if rules is None else rules
     spark = docs.sparkSession
     table = spark.createDataFrame(known, "id string, sentence string").select(
-        "id", normalised(F.col("sentence")).alias("sentence")
+        "id", normalised(F.col("sentence")).alias("sentence"), _numbered("sentence").alias("numbered")
     )
-    by_sentence = {row.sentence: row.id for row in table.collect()}
+    listed = [row for row in table.collect() if row.sentence]
+    by_sentence = {row.sentence: row.id for row in listed}
     lookup = F.create_map(*[F.lit(x) for pair in sorted(by_sentence.items()) for x in pair])
     # Most sentences can't be a licence's: a look at their length spares normalising them.
     longest = 2 * max(map(len, by_sentence))
-    named = F.transform(
-        sentences("text"),
-        lambda s, i: F.struct(
-            i.alias("place"),
-            F.when(F.length(s) <= longest, F.element_at(lookup, normalised(s))).alias("sentence"),
+    hits = F.regexp_extract_all(_numbered("text", longest), F.lit(_pattern([row.numbered for row in listed])), F.lit(0))
+    found = F.transform(
+        hits,
+        lambda hit: F.struct(
+            F.regexp_extract(hit, r"\d+", 0).cast("int").alias("place"),
+            F.element_at(lookup, F.trim(F.regexp_replace(hit, r"\|\d+ ", " "))).alias("sentence"),
         ),
     )
-    return docs.select("doc_id", F.filter(named, lambda s: s["sentence"].isNotNull()).alias("found")).select(
+    return docs.select("doc_id", found.alias("found")).select(
         "doc_id", _matches(F.col("found.sentence"), rules).alias("licences"), "found"
     )

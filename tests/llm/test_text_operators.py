@@ -288,3 +288,17 @@ def test_licences_follow_their_sentences(spark, empty_docs):
     found = {r.doc_id: r.licences for r in licence_rules.scan_licences(table).collect()}
     assert found == {0: ["MIT"], 1: ["MIT"], 2: [], 3: ["Apache-2.0", "CC-BY-NC-4.0"], 4: [], 5: [], 6: []}
     assert licence_rules.scan_licences(empty_docs).count() == 0
+
+
+def _licences(spark, texts, **lists):
+    table = spark.createDataFrame([(i, t, None, None, 0) for i, t in enumerate(texts)], DOCUMENTS)
+    return [r.licences for r in licence_rules.scan_licences(table, **lists).orderBy("doc_id").collect()]
+
+
+def test_each_licence_is_found_from_its_own_sentences(spark):
+    known = dict(licence_rules.read_rows(licence_rules.SENTENCES))
+    rules = licence_rules.read_rows(licence_rules.RULES)
+    texts = [".\n\n".join(known[i].rstrip(":") for i in ids.split()) + "." for _, ids in rules]
+    assert _licences(spark, texts) == [[licence] for licence, _ in rules]
+    own = {"known": [("a", "Use it: freely"), ("b", "Use it: never")], "rules": [("A", "a"), ("B", "b")]}
+    assert _licences(spark, ["Use it: freely.", "Use it. Never!", "Use it: now."], **own) == [["A"], ["B"], []]
