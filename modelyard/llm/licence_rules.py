@@ -1,7 +1,8 @@
 """Finds licences by recognising their sentences and the order in which they come.
 
 Each text is cut into sentences, which are normalised and numbered. Known licence sentences are
-found where they start and end with a sentence of the text. The identifiers found, in order, are
+found where they start and end with a sentence of the text, or with a line that may be one, such
+as a heading. The identifiers found, in order, are
 matched against rules; a rule is a sequence of identifiers that stands for a licence. All of it is
 one DataFrame projection.
 """
@@ -55,8 +56,10 @@ BSD-2-Clause: bsd-grant bsd-source bsd-binary
 BSD-3-Clause: bsd-grant bsd-source bsd-binary bsd-endorse
 """
 
-# Wrapped lines go on in lower case or capitals; a new sentence starts with one capital.
-_SENTENCE_END = r"[.!?:]+(?=\s|$)\s*|\n(?=\s*(?:\p{Lu}\p{Ll}|\n))"
+# Punctuation, or a line without letters and digits.
+_SENTENCE_END = r"[.!?:]+(?=\s|$)\s*|\n[^\p{L}\p{N}\n]*+(?=\n|$)"
+# A line that starts with a capitalised word can be a new sentence or go on with the last one.
+_LINE_START = r"\n(?=[^\p{L}\p{N}\n]*+\p{Lu}\p{Ll})"
 
 
 def read_rows(text: str) -> list[tuple[str, str]]:
@@ -75,15 +78,18 @@ def sentences(text: str) -> Column:
 
 
 def _numbered(text: str, longest: int | None = None) -> Column:
-    """Column ``text`` as one string: ``|``, number and normalised words of each sentence.
+    """Column ``text`` as one string of its normalised words.
 
-    Sentences of more than ``longest`` characters have no words.
+    ``|`` stands before each sentence; ``/`` and the sentence's number before each line that may
+    start one. Sentences of more than ``longest`` characters have no words.
     """
     def marked(sentence: Column, number: Column) -> Column:
-        words = normalised(sentence)
+        start = F.concat(F.lit("/"), number.cast("string"), F.lit(" "))
+        lines = F.transform(F.split(sentence, _LINE_START), lambda line: F.concat(start, normalised(line)))
+        words = F.array_join(lines, "")
         if longest is not None:
             words = F.when(F.length(sentence) <= longest, words).otherwise("")
-        return F.concat(F.lit("|"), number.cast("string"), F.lit(" "), words)
+        return F.concat(F.lit("|"), words)
 
     return F.array_join(F.transform(sentences(text), marked), "")
 
@@ -91,11 +97,14 @@ def _numbered(text: str, longest: int | None = None) -> Column:
 def _pattern(numbered: list[str]) -> str:
     """Finds known sentences, the longest first, in a numbered text.
 
-    Where a known sentence has an end inside, such as a colon, the text may have one too.
+    Between any two words the text may start a line. Where a known sentence has an end inside,
+    such as a colon, the text may have one too.
     """
-    known = [re.sub(r"\|\d+ ", "|", text).strip("|") for text in numbered]
-    known = [re.sub(r"\|+", r"(?:\\|\\d+)? ", text) for text in sorted(known, key=lambda k: (-len(k), k))]
-    return rf"\|\d+ (?:{'|'.join(known)})(?=\||$)"
+    known = [re.sub(r"[|/\d]*/\d+ ", lambda m: "|" if "|" in m[0] else " ", text) for text in numbered]
+    known = sorted({text.strip("| ") for text in known}, key=lambda k: (-len(k), k))
+    gaps = {" ": r"(?:/\d+)? ", "|": r"(?:\|?/\d+)? "}
+    known = [re.sub(r"[ |]+", lambda m: gaps["|" if "|" in m[0] else " "], text) for text in known]
+    return rf"/\d+ (?:{'|'.join(known)})(?=[|/]|$)"
 
 
 def _matches(found: Column, rules: list[tuple[str, str]]) -> Column:
@@ -135,7 +144,7 @@ def scan_licences(
         hits,
         lambda hit: F.struct(
             F.regexp_extract(hit, r"\d+", 0).cast("int").alias("place"),
-            F.element_at(lookup, F.trim(F.regexp_replace(hit, r"\|\d+ ", " "))).alias("sentence"),
+            F.element_at(lookup, F.trim(F.regexp_replace(hit, r"\|?/\d+ ", " "))).alias("sentence"),
         ),
     )
     return docs.select("doc_id", found.alias("found")).select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -302,3 +303,20 @@ def test_each_licence_is_found_from_its_own_sentences(spark):
     assert _licences(spark, texts) == [[licence] for licence, _ in rules]
     own = {"known": [("a", "Use it: freely"), ("b", "Use it: never")], "rules": [("A", "a"), ("B", "b")]}
     assert _licences(spark, ["Use it: freely.", "Use it. Never!", "Use it: now."], **own) == [["A"], ["B"], []]
+
+
+def test_licence_sentences_are_found_however_their_lines_wrap(spark):
+    rows = licence_rules.read_rows(licence_rules.SENTENCES)
+    wrapped = [
+        (i, textwrap.fill(s.rstrip(":") + ".", width, break_long_words=False))
+        for i, s in rows for width in (12, 20, 30, 40, 60, 72)
+    ]
+    table = spark.createDataFrame([(n, t) for n, (_, t) in enumerate(wrapped)], "doc_id long, text string")
+    found = licence_rules.scan_licences(table).orderBy("doc_id").collect()
+    assert [[f.sentence for f in row.found] for row in found] == [[i] for i, _ in wrapped]
+    grant, notice = (s for i, s in rows if i in ("mit-grant", "mit-notice"))
+    texts = [
+        f"# MIT License\n# Copyright (c) Some Name\n# {grant}\n#\n# {notice}.", "It isn't under the\nMIT License.",
+        "A package\nLicensed under the Apache\nLicense, Version 2.0\nMore words", "From MIT. License: none",
+    ]
+    assert _licences(spark, texts) == [["MIT"], [], ["Apache-2.0"], []]
