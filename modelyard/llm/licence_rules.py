@@ -77,19 +77,16 @@ def sentences(text: str) -> Column:
     return F.coalesce(F.split(text, _SENTENCE_END), F.array().cast("array<string>"))
 
 
-def _numbered(text: str, longest: int | None = None) -> Column:
+def _numbered(text: str) -> Column:
     """Column ``text`` as one string of its normalised words.
 
     ``|`` stands before each sentence; ``/`` and the sentence's number before each line that may
-    start one. Sentences of more than ``longest`` characters have no words.
+    start one.
     """
     def marked(sentence: Column, number: Column) -> Column:
         start = F.concat(F.lit("/"), number.cast("string"), F.lit(" "))
         lines = F.transform(F.split(sentence, _LINE_START), lambda line: F.concat(start, normalised(line)))
-        words = F.array_join(lines, "")
-        if longest is not None:
-            words = F.when(F.length(sentence) <= longest, words).otherwise("")
-        return F.concat(F.lit("|"), words)
+        return F.concat(F.lit("|"), F.array_join(lines, ""))
 
     return F.array_join(F.transform(sentences(text), marked), "")
 
@@ -100,7 +97,7 @@ def _pattern(numbered: list[str]) -> str:
     Between any two words the text may start a line. Where a known sentence has an end inside,
     such as a colon, the text may have one too.
     """
-    known = [re.sub(r"[|/\d]*/\d+ ", lambda m: "|" if "|" in m[0] else " ", text) for text in numbered]
+    known = [re.sub(r"(\|?)/\d+ ", lambda m: m[1] or " ", text) for text in numbered]
     known = sorted({text.strip("| ") for text in known}, key=lambda k: (-len(k), k))
     gaps = {" ": r"(?:/\d+)? ", "|": r"(?:\|?/\d+)? "}
     known = [re.sub(r"[ |]+", lambda m: gaps["|" if "|" in m[0] else " "], text) for text in known]
@@ -137,9 +134,7 @@ def scan_licences(
     listed = [row for row in table.collect() if row.sentence]
     by_sentence = {row.sentence: row.id for row in listed}
     lookup = F.create_map(*[F.lit(x) for pair in sorted(by_sentence.items()) for x in pair])
-    # Most sentences can't be a licence's: a look at their length spares normalising them.
-    longest = 2 * max(map(len, by_sentence))
-    hits = F.regexp_extract_all(_numbered("text", longest), F.lit(_pattern([row.numbered for row in listed])), F.lit(0))
+    hits = F.regexp_extract_all(_numbered("text"), F.lit(_pattern([row.numbered for row in listed])), F.lit(0))
     found = F.transform(
         hits,
         lambda hit: F.struct(

@@ -301,8 +301,8 @@ def test_each_licence_is_found_from_its_own_sentences(spark):
     rules = licence_rules.read_rows(licence_rules.RULES)
     texts = [".\n\n".join(known[i].rstrip(":") for i in ids.split()) + "." for _, ids in rules]
     assert _licences(spark, texts) == [[licence] for licence, _ in rules]
-    own = {"known": [("a", "Use it: freely"), ("b", "Use it: never")], "rules": [("A", "a"), ("B", "b")]}
-    assert _licences(spark, ["Use it: freely.", "Use it. Never!", "Use it: now."], **own) == [["A"], ["B"], []]
+    own = {"known": [("a", "Use it: freely"), ("b", "Rule 2: never")], "rules": [("A", "a"), ("B", "b")]}
+    assert _licences(spark, ["Use it: freely.", "Rule 2. Never!", "Use it: now."], **own) == [["A"], ["B"], []]
 
 
 def test_licence_sentences_are_found_however_their_lines_wrap(spark):
@@ -320,3 +320,11 @@ def test_licence_sentences_are_found_however_their_lines_wrap(spark):
         "A package\nLicensed under the Apache\nLicense, Version 2.0\nMore words", "From MIT. License: none",
     ]
     assert _licences(spark, texts) == [["MIT"], [], ["Apache-2.0"], []]
+
+
+def test_licence_sentences_are_found_with_any_padding(spark):
+    known = dict(licence_rules.read_rows(licence_rules.SENTENCES))
+    padded = "\n".join(known[i].replace(" ", " " * 60 + "# ") for i in ("mit-grant", "mit-notice"))
+    assert _licences(spark, [padded]) == [["MIT"]]
+    own = {"known": [("a", "Use it")], "rules": [("A", "a")]}
+    assert _licences(spark, ["Use" + " " * 50 + "it."], **own) == [["A"]]
