@@ -1,12 +1,14 @@
 """Approximate nearest neighbours by inner product, on robust-pruned directed graphs.
 
-Vectors are dealt over shards of bounded size. In each shard a graph grows in batches: greedy
-searches from the centre propose neighbours, and pruning drops a neighbour that lies closer to
+Vectors are dealt over shards of bounded size and of similar lengths. In each shard a graph grows in batches: greedy
+searches from the centre and some random vectors propose neighbours, and pruning drops a neighbour that lies closer to
 a kept one than to the vector itself, by a relaxed margin, which leaves edges in all directions.
 A beam search then takes each query through every shard.
 
 One more coordinate gives all vectors of a shard the same length, so the largest inner product is
-also the smallest distance. Equal vectors are one node that knows its smallest ids.
+also the smallest distance. All is in double precision, and pruning measures from the vector
+itself, so that distances within a group of almost equal vectors still differ. Equal vectors are one
+node that knows its smallest ids.
 """
 
 from __future__ import annotations
@@ -24,8 +26,13 @@ from modelyard.workspace import checkpointed
 #: Vectors in a shard, on average, and queries searched by one task.
 SHARD_VECTORS = 16_000
 QUERY_BLOCK = 4_000
-#: Searches that run side by side.
+#: Searches that run side by side, and vectors whose edges are pruned at once.
 BATCH = 512
+PRUNED = 2_048
+#: Vectors from which each search starts: a group around one point has few edges that leave it.
+STARTS = 128
+#: Lengths in a shard differ by this factor at most, so that a long vector can't flatten the others.
+LENGTH_FACTOR = 2.0
 
 
 @dataclass(frozen=True)
@@ -39,7 +46,7 @@ class GraphShape:
 
 
 def beam_search(
-    vectors: np.ndarray, edges: np.ndarray, entry: int, queries: np.ndarray, beam: int
+    vectors: np.ndarray, edges: np.ndarray, starts: np.ndarray, queries: np.ndarray, beam: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ``beam`` best vectors found for each query, and their inner products, best first.
 
@@ -48,11 +55,14 @@ def beam_search(
     """
     rows = np.arange(len(queries))
     found = np.full((len(queries), beam), -1, np.int64)
-    score = np.full((len(queries), beam), -np.inf, np.float32)
+    score = np.full((len(queries), beam), -np.inf)
     expanded = np.ones((len(queries), beam), bool)
     seen = np.zeros((len(queries), len(vectors)), bool)
-    found[:, 0], score[:, 0], expanded[:, 0] = entry, queries @ vectors[entry], False
-    seen[:, entry] = True
+    product = queries @ vectors[starts].T
+    first = np.argsort(-product, axis=1, kind="stable")[:, :beam]
+    found[:, : first.shape[1]], expanded[:, : first.shape[1]] = starts[first], False
+    score[:, : first.shape[1]] = np.take_along_axis(product, first, axis=1)
+    seen[:, starts] = True
     while len(rows):
         best = (~expanded[rows]).argmax(axis=1)
         expanded[rows, best] = True
@@ -61,7 +71,7 @@ def beam_search(
         row, column = np.nonzero(fresh)
         node, query = near[row, column], rows[row]
         seen[query, node] = True
-        product = np.full(near.shape, -np.inf, np.float32)
+        product = np.full(near.shape, -np.inf)
         product[row, column] = np.einsum("ij,ij->i", vectors[node], queries[query])
         all_scores = np.concatenate((score[rows], product), axis=1)
         order = np.argsort(-all_scores, axis=1, kind="stable")[:, :beam]
@@ -75,12 +85,17 @@ def beam_search(
 
 def prune(vectors: np.ndarray, owners: np.ndarray, near: np.ndarray, shape: GraphShape) -> np.ndarray:
     """Up to ``edges`` diverse neighbours for each owner, out of its candidates ``near``."""
+    if len(owners) > PRUNED:
+        parts = range(0, len(owners), PRUNED)
+        return np.concatenate([prune(vectors, owners[i : i + PRUNED], near[i : i + PRUNED], shape) for i in parts])
     near = np.where(near == owners[:, None], -1, near)
-    gap = np.where(near >= 0, 1 - np.einsum("id,ijd->ij", vectors[owners], vectors[near]), np.inf)
+    away = vectors[near] - vectors[owners][:, None]
+    square = np.einsum("ijd,ijd->ij", away, away)
+    gap = np.where(near >= 0, square, np.inf)
     order = np.argsort(gap, axis=1, kind="stable")
-    near, gap = np.take_along_axis(near, order, axis=1), np.take_along_axis(gap, order, axis=1)
-    own = vectors[near]
-    between = 1 - own @ own.transpose(0, 2, 1)
+    near, gap, square = (np.take_along_axis(x, order, axis=1) for x in (near, gap, square))
+    away = np.take_along_axis(away, order[:, :, None], axis=1)
+    between = square[:, :, None] + square[:, None] - 2 * (away @ away.transpose(0, 2, 1))
     open_, kept = near >= 0, np.zeros(near.shape, bool)
     for j in range(near.shape[1]):
         take = open_[:, j] & (kept.sum(axis=1) < shape.edges)
@@ -91,8 +106,8 @@ def prune(vectors: np.ndarray, owners: np.ndarray, near: np.ndarray, shape: Grap
     return np.pad(chosen, ((0, 0), (0, shape.edges - chosen.shape[1])), constant_values=-1)
 
 
-def build_graph(vectors: np.ndarray, shape: GraphShape) -> tuple[np.ndarray, int]:
-    """Edges (-1: none) and entry point of a graph over unit ``vectors`` without equal rows."""
+def build_graph(vectors: np.ndarray, shape: GraphShape) -> tuple[np.ndarray, np.ndarray]:
+    """Edges (-1: none) and starting points of a graph over unit ``vectors`` without equal rows."""
     count = len(vectors)
     edges = np.full((count, shape.edges), -1, np.int64)
     entry = int((vectors @ vectors.mean(axis=0)).argmax())
@@ -101,7 +116,7 @@ def build_graph(vectors: np.ndarray, shape: GraphShape) -> tuple[np.ndarray, int
     built = 1
     while built < count:
         new = order[built : built + min(BATCH, max(built // 2, 1))]
-        near = beam_search(vectors, edges, entry, vectors[new], shape.build_beam)[0]
+        near = beam_search(vectors, edges, order[: min(built, STARTS)], vectors[new], shape.build_beam)[0]
         edges[new] = prune(vectors, new, near, shape)
         source, target = np.repeat(new, shape.edges), edges[new].ravel()
         source, target = source[target >= 0], target[target >= 0]
@@ -114,15 +129,15 @@ def build_graph(vectors: np.ndarray, shape: GraphShape) -> tuple[np.ndarray, int
         back[np.repeat(np.arange(len(owners)), size)[near_enough], place[near_enough]] = source[near_enough]
         edges[owners] = prune(vectors, owners, np.concatenate((edges[owners], back), axis=1), shape)
         built += len(new)
-    return edges, entry
+    return edges, order[:STARTS]
 
 
 def same_length(vectors: np.ndarray) -> np.ndarray:
     """``vectors`` scaled into the unit ball, with one more coordinate to reach length 1."""
-    squares = np.einsum("ij,ij->i", vectors, vectors, dtype=np.float64)
+    squares = np.einsum("ij,ij->i", vectors, vectors)
     longest = squares.max()
     last = np.sqrt(np.maximum(1 - squares / longest, 0))
-    return np.column_stack((vectors / np.sqrt(longest), last)).astype(np.float32)
+    return np.column_stack((vectors / np.sqrt(longest), last))
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -135,24 +150,39 @@ def _usable(vector: str) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _index(nodes: DataFrame, shards: int, shape: GraphShape) -> DataFrame:
-    """One row for each shard: its nodes, vectors, edges and entry point."""
+def _dealt(nodes: DataFrame) -> tuple[DataFrame, int]:
+    """``shard, node, vector``, and the number of shards; a shard has vectors of similar lengths."""
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    band = F.coalesce(F.round(F.log(LENGTH_FACTOR, length)), F.lit(0.0))
+    sized, shards, places = nodes.withColumn("band", band), 0, []
+    for row in sized.groupBy("band").count().orderBy("band").collect():
+        own = math.ceil(row["count"] / SHARD_VECTORS)
+        places += [F.lit(row.band), F.struct(F.lit(shards).alias("first"), F.lit(own).alias("own"))]
+        shards += own
+    if not places:
+        return nodes.select(F.lit(0).cast("long").alias("shard"), "node", "vector"), 1
+    place = F.element_at(F.create_map(*places), F.col("band"))
+    shard = place["first"] + F.pmod(F.xxhash64("node"), place["own"])
+    return sized.select(shard.cast("long").alias("shard"), "node", "vector"), shards
+
+
+def _index(dealt: DataFrame, shape: GraphShape) -> DataFrame:
+    """One row for each shard: its nodes, vectors, edges and starting points."""
 
     def build(table: pa.Table) -> pa.Table:
         table = table.sort_by("node")
         vectors = _matrix(table.column("vector"))
-        edges, entry = build_graph(same_length(vectors), shape)
+        edges, starts = build_graph(same_length(vectors), shape)
         return pa.table({
             "shard": table.column("shard")[:1],
             "nodes": pa.array([table.column("node").to_numpy().tobytes()], pa.binary()),
             "vectors": pa.array([vectors.tobytes()], pa.binary()),
             "edges": pa.array([edges.astype(np.int32).tobytes()], pa.binary()),
-            "entry": pa.array([entry], pa.int64()),
+            "starts": pa.array([starts.astype(np.int64).tobytes()], pa.binary()),
         })
 
-    dealt = nodes.select(F.pmod(F.xxhash64("node"), F.lit(shards)).alias("shard"), "node", "vector")
     return dealt.groupBy("shard").applyInArrow(
-        build, "shard long, nodes binary, vectors binary, edges binary, entry long"
+        build, "shard long, nodes binary, vectors binary, edges binary, starts binary"
     )
 
 
@@ -181,27 +211,27 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, shape: GraphShape
     asked = checkpointed(
         usable.where("is_query").join(nodes, "vector").select(F.col("vec_id").alias("query_id"), "node")
     )
-    shards = max(1, math.ceil(nodes.count() / SHARD_VECTORS))
+    dealt, shards = _dealt(nodes)
     wanted = asked.select("node").distinct()
     blocks = max(1, math.ceil(wanted.count() / QUERY_BLOCK))
-    index = checkpointed(_index(nodes, shards, shape))
+    index = checkpointed(_index(dealt, shape))
 
     def search(key: tuple, shard: pa.Table, block: pa.Table) -> pa.Table:
         if not shard.num_rows or not block.num_rows:
             return pa.table({c: pa.array([], t) for c, t in (("query", pa.int64()), ("node", pa.int64()), ("score", pa.float64()))})
-        ids, edges = (
-            np.frombuffer(shard.column(c)[0].as_py(), t) for c, t in (("nodes", np.int64), ("edges", np.int32))
+        ids, edges, starts = (
+            np.frombuffer(shard.column(c)[0].as_py(), t)
+            for c, t in (("nodes", np.int64), ("edges", np.int32), ("starts", np.int64))
         )
         own = np.frombuffer(shard.column("vectors")[0].as_py(), np.float64).reshape(len(ids), -1)
         level, edges = same_length(own), edges.reshape(len(ids), -1).astype(np.int64)
-        entry = shard.column("entry")[0].as_py()
         query_ids, asked_for = block.column("node").to_numpy(), _matrix(block.column("vector"))
         out = []
         for start in range(0, len(query_ids), BATCH):
             part = asked_for[start : start + BATCH]
             unit = part / np.linalg.norm(part, axis=1, keepdims=True)
-            flat = np.column_stack((unit, np.zeros(len(part)))).astype(np.float32)
-            found = beam_search(level, edges, entry, flat, max(shape.search_beam, k + 1))[0][:, : k + 10]
+            flat = np.column_stack((unit, np.zeros(len(part))))
+            found = beam_search(level, edges, starts, flat, max(shape.search_beam, k + 1))[0][:, : k + 10]
             row, column = np.nonzero(found >= 0)
             node = found[row, column]
             out.append((query_ids[start + row], ids[node], np.einsum("ij,ij->i", own[node], part[row])))

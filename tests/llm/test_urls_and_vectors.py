@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from modelyard.llm import url_filter, vector_graph
@@ -60,3 +61,22 @@ def test_neighbours_near_brute_force(spark, monkeypatch):
     few = vector_graph.nearest(table.where("vec_id < 5"), F.col("vec_id") == 0)
     assert few.count() == 4
     assert vector_graph.nearest(table.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+@pytest.mark.parametrize("case", ["near-equal group", "one long vector"])
+def test_neighbours_at_very_different_scales(spark, case):
+    random = np.random.default_rng(8)
+    vectors = random.normal(size=(3_000, 32))
+    if case == "near-equal group":
+        vectors[:2_000] = vectors[0] * (1 + 1e-4 * random.normal(size=(2_000, 32)))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    if case == "one long vector":
+        vectors[7] *= 10_000
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = vector_graph.nearest(table, F.col("vec_id") % 20 == 0).toPandas()
+    hits = 0
+    for query in range(0, 3_000, 20):
+        score = vectors @ vectors[query]
+        score[query] = -np.inf
+        hits += len(set(np.argsort(-score)[:20]) & set(found.vec_id[found.query_id == query]))
+    assert hits / 3_000 > 0.95
