@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.llm import (
-    curriculum, language_centroids, licence_rules, near_duplicates, packing, quality_neighbours,
+    binary_packing, curriculum, language_centroids, licence_rules, near_duplicates, packing, quality_neighbours,
     quality_votes, section_tokens, url_filter, vector_graph,
 )
 from modelyard.workspace import checkpointed
@@ -106,3 +106,11 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("size") * F.size("positions")).alias("taken"),
         F.array_min("positions").alias("first_position"),
     ).orderBy(F.asc_nulls_last("first_position"), "doc_id")
+
+
+def documents_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as sequences of power-of-two lengths, without padding."""
+    pieces = binary_packing.pack_by_length(_table(spark, data_dir, "documents"))
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )

@@ -21,9 +21,9 @@ from modelyard.llm import (
 from modelyard.llm.term_vectors import labelled_sample
 from modelyard.llm.text_arrays import byte_ngram_counts, shingle_set, word_hashes
 from modelyard.llm.word_tokens import WordTokens, read_vocabulary
+from tests.llm.conftest import DOCUMENTS
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 @pytest.fixture(scope="module")
@@ -33,25 +33,6 @@ def tokenizer():
     return found
 
 
-@pytest.fixture(scope="module")
-def odd_docs(spark):
-    """Made-up rows: null, empty, blank, one very long, repeated, and a null id."""
-    long = " ".join(f"word{i % 977}x{i % 31}" for i in range(60_000))
-    texts = [None, "", " \n\t ", "one", "two words", long, "same text here now", "same text here now"]
-    rows = [(i, t, "en", None if i % 3 == 0 else f"s{i % 2}", 0) for i, t in enumerate(texts)]
-    return spark.createDataFrame(rows + [rows[-1], (None, "no id at all", None, "s1", None)], DOCUMENTS)
-
-
-@pytest.fixture(scope="module")
-def empty_docs(spark):
-    return spark.createDataFrame([], DOCUMENTS)
-
-
-@pytest.fixture(scope="module")
-def docs(spark, small_dir):
-    return spark.read.parquet(f"{small_dir}/documents.parquet").cache()
-
-
 @given(st.text(alphabet="ab \n\t\xa0é,'1", max_size=60))
 @settings(max_examples=200, deadline=None)
 def test_equal_words_have_equal_hashes(text):
