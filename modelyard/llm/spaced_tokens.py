@@ -8,14 +8,22 @@ encoding the texts.
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
+from modelyard.llm.text_arrays import ASCII_LOWER
+
 #: Distinct words a worker remembers before it starts afresh; about 200 bytes each.
 REMEMBERED = 600_000
 
+#: Latin letters and digits, perhaps between ASCII signs. The vocabulary always parts the two;
+#: words with apostrophes (contractions) and bars (special tokens) are left whole.
+_SIGNS = rb"([!-&(-/:-@\[-`{}~]*)"
+_SIGNED_WORD = re.compile(_SIGNS + rb"((?:[A-Za-z0-9]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)" + _SIGNS)
+
 
 def read_tokenizer(path: str | None = None) -> str:
     """The JSON text of a tokenizer that drops white space, by default in ``$TOKENIZER_DIR``.
@@ -33,9 +41,18 @@ class SpacedTokens:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.known: dict[bytes, bytes] = {}
 
-    def _learn(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch([w.decode() for w in words], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, found))
+    def _encode(self, words: set[bytes]) -> None:
+        new = list(words.difference(self.known))
+        found = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
+        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Encode new words; those that differ only in case or signs share the work."""
+        parts = {w: m.groups() for w in words if (m := _SIGNED_WORD.fullmatch(w))}
+        parts = {w: (before, middle.translate(ASCII_LOWER), after) for w, (before, middle, after) in parts.items()}
+        self._encode(words.difference(parts).union(*parts.values()))
+        find = self.known.__getitem__
+        self.known.update({w: b"".join(map(find, p)) for w, p in parts.items()})
 
     def encode_all(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text."""
@@ -43,12 +60,16 @@ class SpacedTokens:
         used = set().union(*split)
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        self._learn(list(used - self.known.keys()))
+        self._learn(used.difference(self.known))
         find = self.known.__getitem__
         return [b"".join(map(find, words)) for words in split]
 
 
 @lru_cache(maxsize=1)
 def worker_tokens(tokenizer: str) -> SpacedTokens:
-    """One encoder per worker process, which later batches and tasks use again."""
+    """One encoder per worker process, which later batches and tasks use again.
+
+    It works in one thread, as Spark runs a task on each core already.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return SpacedTokens(tokenizer)
