@@ -18,7 +18,7 @@ from modelyard.llm.spaced_tokens import read_tokenizer, worker_tokens
 
 #: The id that ends each document.
 END_OF_DOCUMENT = 1
-#: Texts encoded at once.
+#: Texts whose pieces leave a task together.
 BATCH = 256
 #: Bits of a sequence id below its length class.
 NUMBER_BITS = 58
@@ -48,10 +48,9 @@ def pack_by_length(docs: DataFrame, longest: int = 2_048, tokenizer: str | None
         for whole in batches:
             for at in range(0, whole.num_rows, BATCH):
                 batch = whole.slice(at, BATCH)
-                texts = [t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()]
                 rows = []
-                for row, ids in enumerate(tokens.encode_all(texts)):
-                    ids += end
+                for row, text in enumerate(batch.column(1).to_pylist()):
+                    ids = tokens.encode(text or "") + end
                     start, total = 0, len(ids) // 4
                     for length in binary_lengths(total, longest):
                         rows.append((row, start, length, total, ids[4 * start : 4 * (start + length)]))

@@ -1,32 +1,35 @@
-"""Tokens of texts whose vocabulary drops white space, encoding each distinct word once per worker.
+"""Fast tokens of a lower-case vocabulary that drops white space and marks where words end.
 
-No token of such a vocabulary reaches over white space, so the ids of a text are those of its
-words in a row. Most words of a corpus repeat, and looking them up is many times faster than
-encoding the texts.
+A merge-rank encoder does the work several times faster than the tokenizer that the vocabulary
+comes with. It knows no end-of-word marks, so each word keeps one space behind it, and tokens
+that end a word hold that space too. No other token can, as white space is dropped.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import unicodedata
 from functools import lru_cache
 
 import numpy as np
+import regex
+import tiktoken
 from tokenizers import Tokenizer
 
-from modelyard.llm.text_arrays import ASCII_LOWER
-
-#: Distinct words a worker remembers before it starts afresh; about 200 bytes each.
-REMEMBERED = 600_000
-
-#: Latin letters and digits, perhaps between ASCII signs. The vocabulary always parts the two;
-#: words with apostrophes (contractions) and bars (special tokens) are left whole.
-_SIGNS = rb"([!-&(-/:-@\[-`{}~]*)"
-_SIGNED_WORD = re.compile(_SIGNS + rb"((?:[A-Za-z0-9]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)" + _SIGNS)
+#: What the vocabulary parts from the letters around it: contractions, digits and runs of signs.
+_NOT_LETTERS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{N}|[^\s\p{L}\p{N}]+")
+#: Most texts of Latin script have nothing but these, and a simpler pattern does for them.
+_LATIN = re.compile(r"[\x00-\x1b\x20-\x7fÀ-ÖØ-öø-ÿ]*")
+_LATIN_NOT_LETTERS = re.compile(r"'(?:[stmd]|re|ve|ll)|[0-9]|[^ 0-9a-zß-öø-ÿ]+")
+#: Texts with these go to the tokenizer itself: special tokens, controls that only Python calls
+#: white space, and rare planes whose classes depend on the Unicode version.
+_SPECIAL = re.compile(r"<\|(?:startoftext|endoftext)\|>|[\x1c-\x1f\U00020000-\U0010ffff]")
 
 
 def read_tokenizer(path: str | None = None) -> str:
-    """The JSON text of a tokenizer that drops white space, by default in ``$TOKENIZER_DIR``.
+    """The JSON text of the tokenizer, by default from ``$TOKENIZER_DIR``.
 
     Read it where the job starts and hand it to the tasks, which may lack the file.
     """
@@ -34,42 +37,49 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
+def _byte_letters() -> dict[str, int]:
+    """The byte for each character of a byte-level vocabulary.
+
+    Visible Latin-1 characters stand for their own byte; the other bytes follow from U+0100 on.
+    """
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
 class SpacedTokens:
-    """Encodes UTF-8 texts to little-endian 32-bit ids, without added special tokens."""
+    """Encodes texts to the ids that the tokenizer gives without adding special tokens."""
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.known: dict[bytes, bytes] = {}
-
-    def _encode(self, words: set[bytes]) -> None:
-        new = list(words.difference(self.known))
-        found = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Encode new words; those that differ only in case or signs share the work."""
-        parts = {w: m.groups() for w in words if (m := _SIGNED_WORD.fullmatch(w))}
-        parts = {w: (before, middle.translate(ASCII_LOWER), after) for w, (before, middle, after) in parts.items()}
-        self._encode(words.difference(parts).union(*parts.values()))
-        find = self.known.__getitem__
-        self.known.update({w: b"".join(map(find, p)) for w, p in parts.items()})
-
-    def encode_all(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each text."""
-        split = [text.split() for text in texts]
-        used = set().union(*split)
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self._learn(used.difference(self.known))
-        find = self.known.__getitem__
-        return [b"".join(map(find, words)) for words in split]
+        settings = json.loads(tokenizer)
+        special = {token["content"] for token in settings["added_tokens"]}
+        letters = _byte_letters()
+        ranks = {}
+        for token, rank in settings["model"]["vocab"].items():
+            if token not in special:
+                word = token.removesuffix("</w>")
+                ranks[bytes(map(letters.__getitem__, word)) + b" " * (word != token)] = rank
+        self.words = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> bytes:
+        """The ids of ``text`` as little-endian 32-bit numbers."""
+        if _SPECIAL.search(text):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            return np.array(ids, "<u4").tobytes()
+        if _LATIN.fullmatch(text):
+            for space in "\t\n\v\f\r":
+                text = text.replace(space, " ")
+            words = _LATIN_NOT_LETTERS.sub(r" \g<0> ", text.lower())
+        else:
+            # A capital sigma becomes the same small letter wherever it stands.
+            text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+            words = " ".join(_NOT_LETTERS.sub(r" \g<0> ", text).split())
+        ids = self.words.encode_ordinary(words + " ")
+        return np.array(ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
 def worker_tokens(tokenizer: str) -> SpacedTokens:
-    """One encoder per worker process, which later batches and tasks use again.
-
-    It works in one thread, as Spark runs a task on each core already.
-    """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    """One encoder per worker process, which later batches and tasks use again."""
     return SpacedTokens(tokenizer)

@@ -25,11 +25,11 @@ def tokens():
     return SpacedTokens(read_tokenizer())
 
 
-@given(st.text(alphabet="aBéÉΣİ '.12\n\t\xa0　́\x1c漢", max_size=40))
-@settings(max_examples=400, deadline=None)
+@given(st.text(alphabet="aBéÉΣİ '.12½…’st\n\t\x85\xa0　́\x1c漢", max_size=40) | st.text(max_size=30))
+@settings(max_examples=3_000, deadline=None)
 def test_ids_equal_the_tokenizer(tokenizer, tokens, text):
     for whole in (text, f"{text}<|endoftext|>{text} <|startoftext|>"):
-        ids = np.frombuffer(tokens.encode_all([whole.encode()])[0], "<u4").tolist()
+        ids = np.frombuffer(tokens.encode(whole), "<u4").tolist()
         assert ids == tokenizer.encode(whole, add_special_tokens=False).ids
 
 
