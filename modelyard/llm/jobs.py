@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from modelyard.llm import (
     binary_packing, curriculum, language_centroids, licence_rules, near_duplicates, packing, quality_neighbours,
-    quality_votes, section_tokens, url_filter, vector_graph,
+    quality_votes, section_tokens, source_terms, url_filter, vector_graph,
 )
 from modelyard.workspace import checkpointed
 
@@ -114,3 +114,8 @@ def documents_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def terms_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that set each one apart."""
+    return source_terms.source_divergence(_table(spark, data_dir, "documents"))
