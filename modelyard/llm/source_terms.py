@@ -27,8 +27,8 @@ _NO_TERM = re.compile(rb"[^A-Za-z\x80-\xff]")
 WINDOW = 1 << 20
 #: Distinct terms a task counts before it passes the counts on.
 COUNTED = 500_000
-#: Shares are given in billionths, after adding this many occurrences to every term.
-SCALE, ADDED = 1_000_000_000, 5
+#: Occurrences added to those of every term before shares are taken.
+ADDED = 5
 #: Cells of the table of terms by sources that a task compares at once.
 CELLS = 1 << 20
 
@@ -83,32 +83,28 @@ def count_terms(docs: DataFrame) -> DataFrame:
 
 def _common(counts: DataFrame, keys: list[str], min_documents: int) -> DataFrame:
     """One row for each term in at least ``min_documents``: its count in all and by source."""
+    often = (
+        counts.groupBy(*keys).agg(F.sum("documents").alias("documents"), F.sum("occurrences").alias("total"))
+        .where(F.col("documents") >= min_documents).drop("documents")
+    )
     return (
-        counts.groupBy(*keys, "number")
-        .agg(F.sum("occurrences").alias("occurrences"), F.sum("documents").alias("documents"))
+        counts.join(checkpointed(often), keys)
+        .groupBy(*keys, "number").agg(F.sum("occurrences").alias("occurrences"), F.first("total").alias("total"))
         .groupBy(*keys)
-        .agg(
-            F.sum("documents").alias("documents"), F.sum("occurrences").alias("total"),
-            F.collect_list(F.struct("number", "occurrences")).alias("found"),
-        )
-        .where(F.col("documents") >= min_documents)
-        .drop("documents")
+        .agg(F.first("total").alias("total"), F.collect_list(F.struct("number", "occurrences")).alias("found"))
     )
 
 
-def _share(occurrences: str, total: str) -> Column:
-    """Billionths of a group's terms that are this one, in whole numbers of any size."""
-    return F.expr(f"1 + ({SCALE}bd * ({occurrences} + {ADDED})) div ({total} + {ADDED}bd * kept_terms)")
-
+def _share(occurrences, total, divide=lambda a, b: F.call_function("div", a, b)):
+    """Billionths of a group's terms that are this one, for columns or arrays of 64-bit numbers.
 
-def _shares(occurrences: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """``_share`` of whole arrays, by long division so that no product exceeds 64 bits."""
-    rest = occurrences + ADDED
-    share = np.zeros_like(rest)
+    ``total`` has ``ADDED`` for each term. Dividing in three steps keeps every product in 64 bits.
+    """
+    rest, share = occurrences + ADDED, 0
     for _ in range(3):
         rest = rest * 1_000
-        share = share * 1_000 + rest // totals
-        rest %= totals
+        share = share * 1_000 + divide(rest, total)
+        rest = rest % total
     return share + 1
 
 
@@ -129,13 +125,14 @@ def _distances(languages: DataFrame, common: DataFrame) -> DataFrame:
                 total = sums.setdefault(lang, np.zeros((len(totals), len(totals)), np.int64))
                 kept_terms = rows.column(2)[0].as_py()
                 step = max(1, CELLS // len(totals))
-                for at in range(0, rows.num_rows if kept_terms else 0, step):
-                    found = rows.column(3).slice(at, step)
+                terms = rows.column(3).drop_null()
+                for at in range(0, len(terms), step):
+                    found = terms.slice(at, step)
                     cells = found.flatten()
                     counts = np.zeros((len(found), len(totals)), np.int64)
                     row = np.repeat(np.arange(len(found)), found.value_lengths().to_numpy())
                     counts[row, cells.field("number").to_numpy()] = cells.field("occurrences").to_numpy()
-                    shares = _shares(counts, totals + ADDED * kept_terms)
+                    shares = _share(counts, totals + ADDED * kept_terms, np.floor_divide)
                     for one in range(len(totals)):
                         total[one] += np.abs(shares - shares[:, one : one + 1]).sum(axis=0)
         for lang, total in sums.items():
@@ -145,9 +142,9 @@ def _distances(languages: DataFrame, common: DataFrame) -> DataFrame:
                 names=["lang", "one", "other", "value"],
             )
 
+    rows = common.join(languages, "lang").select("lang", "totals", "kept_terms", "found")
     return (
-        languages.join(common, "lang", "left")
-        .select("lang", "totals", "kept_terms", "found")
+        rows.unionByName(languages, allowMissingColumns=True)
         .mapInArrow(compare, "lang string, one long, other long, value long")
         .groupBy("lang", "one", "other")
         .agg(F.sum("value").alias("value"))
@@ -213,7 +210,12 @@ def source_divergence(
     used_more = (
         common.select("lang", "digest", "split", F.col("total").alias("everywhere"), F.inline("found"))
         .join(sources, ["lang", "number"])
-        .withColumn("value", _share("occurrences", "total") - _share("everywhere", "lang_total"))
+        .withColumn("added", ADDED * F.col("kept_terms"))
+        .withColumn(
+            "value",
+            _share(F.col("occurrences"), F.col("total") + F.col("added"))
+            - _share(F.col("everywhere"), F.col("lang_total") + F.col("added")),
+        )
         .where("value > 0")
     )
     group = Window.partitionBy("lang", "source")

@@ -75,8 +75,8 @@ def test_ties_go_by_text_and_language_without_common_terms_has_no_distance(spark
 
 
 def test_shares_stay_exact_beyond_64_bit_products(spark):
-    counts, total = [0, 7, 3 * 10**12, 10**13], 10**13 + 1
-    found = source_terms._shares(np.array(counts), np.full(4, total + 5 * 9)).tolist()
-    assert found == [1 + 10**9 * (n + 5) // (total + 45) for n in counts]
-    table = spark.createDataFrame([(n, total, 9) for n in counts], "n long, total long, kept_terms long")
-    assert [r[0] for r in table.select(source_terms._share("n", "total")).collect()] == found
+    counts, total = [0, 7, 3 * 10**12, 10**13], 10**13 + 46
+    want = [1 + 10**9 * (n + 5) // total for n in counts]
+    assert source_terms._share(np.array(counts), total, np.floor_divide).tolist() == want
+    table = spark.createDataFrame([(n, total) for n in counts], "n long, total long")
+    assert [r[0] for r in table.select(source_terms._share(F.col("n"), F.col("total"))).collect()] == want
