@@ -152,7 +152,7 @@ def _distances(languages: DataFrame, common: DataFrame) -> DataFrame:
 
 
 def source_divergence(
-    docs: DataFrame, min_documents: int = 30, top: int = 50, digest: Callable[[str], Column] = F.xxhash64
+    docs: DataFrame, min_documents: int = 30, top: int = 50, digest: Callable[..., Column] = F.xxhash64
 ) -> DataFrame:
     """``lang, source, part, item, value, rank``: where each source departs from its language.
 
@@ -168,8 +168,8 @@ def source_divergence(
 
     Null texts, languages and sources count as empty. Each row is a document, also if it repeats
     another; further columns don't matter. A language with no kept term has distances of 0; one
-    with a single source has no pairs. An empty table gives an empty result. ``digest`` maps a
-    term column to a long.
+    with a single source has no pairs. An empty table gives an empty result. ``digest`` maps the
+    columns of language and term to a long.
     """
     docs = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
     by_source = Window.partitionBy("lang").orderBy("source")
@@ -178,19 +178,22 @@ def source_divergence(
     )
     counts = checkpointed(
         count_terms(docs).join(groups, ["lang", "source"])
-        .select("lang", "number", digest("term").alias("digest"), "term", "occurrences", "documents")
+        .select(digest("lang", "term").alias("digest"), "number", "lang", "term", "occurrences", "documents")
     )
-    common = checkpointed(_common(counts, ["lang", "digest"], min_documents).withColumn("split", F.lit(None).cast("string")))
+    common = checkpointed(_common(counts, ["digest"], min_documents))
     names = checkpointed(
-        counts.join(common.select("digest").distinct(), "digest", "left_semi")
-        .groupBy("digest").agg(F.min("term").alias("term"), F.max("term").alias("last"))
+        counts.join(common.select("digest"), "digest", "left_semi")
+        .select("digest", F.struct("lang", "term").alias("name")).distinct()
+        .groupBy("digest").agg(F.min("name").alias("name"), F.max("name").alias("last"))
     )
-    shared = names.where("term != last").select("digest")
+    common = common.join(names.where("name = last").select("digest", "name.lang"), "digest").withColumn(
+        "split", F.lit(None).cast("string")
+    )
+    shared = names.where("name != last").select("digest")
     if not shared.isEmpty():
-        apart = _common(counts.join(shared, "digest", "left_semi"), ["lang", "digest", "term"], min_documents)
-        common = checkpointed(
-            common.join(shared, "digest", "left_anti").unionByName(apart.withColumnRenamed("term", "split"))
-        )
+        apart = _common(counts.join(shared, "digest", "left_semi"), ["digest", "lang", "term"], min_documents)
+        common = common.unionByName(apart.withColumnRenamed("term", "split"))
+    common = checkpointed(common)
 
     by_group = common.select("lang", F.inline("found")).groupBy("lang", "number").agg(F.sum("occurrences").alias("total"))
     by_group = groups.join(by_group, ["lang", "number"], "left").fillna(0, "total")
@@ -227,7 +230,7 @@ def source_divergence(
     )
     terms = (
         used_more.join(least, ["lang", "source"]).where("value >= least")
-        .join(names.select("digest", "term"), "digest")
+        .join(names.select("digest", "name.term"), "digest")
         .withColumn("item", F.coalesce("split", "term")).withColumn("part", F.lit("term"))
     )
     rank = F.row_number().over(group.orderBy(F.desc("value"), "item"))

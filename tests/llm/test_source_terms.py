@@ -61,7 +61,7 @@ def test_divergence_equals_plain_counting(docs, odd_docs, empty_docs, monkeypatc
 
 
 def test_terms_that_share_a_digest_are_told_apart(docs):
-    weak = lambda term: F.xxhash64(term) % 50
+    weak = lambda *columns: F.xxhash64(*columns) % 50
     assert _found(source_divergence(docs, 3, 50, weak)) == _expected(docs.collect(), 3, 50)
 
 
