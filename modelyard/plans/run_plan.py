@@ -11,9 +11,11 @@ from __future__ import annotations
 import hashlib
 import json
 import time
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,21 +32,23 @@ COMPARISON_SCHEMA = (
 )
 
 
-def _two_class_tables(spark: SparkSession, data_dir: str) -> set[str]:
+def _two_class_tables(read: Callable[[str], DataFrame]) -> set[str]:
     """Labelled tables whose non-null labels are all 0.0 or 1.0 (one count each)."""
     found = set()
     for name in LABELLED_TABLES:
-        df = read_named(spark, data_dir, name)
-        odd = df.where(F.col("label").isNotNull() & ~F.col("label").isin(0.0, 1.0)).limit(1).count()
+        odd = read(name).where(F.col("label").isNotNull() & ~F.col("label").isin(0.0, 1.0)).limit(1).count()
         if odd == 0:
             found.add(name)
     return found
 
 
-def validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(run_id, estimator, table_name, n_features, status, reason) per distinct request."""
-    plan = read_named(spark, data_dir, "run_plan").dropDuplicates(["run_id"])
-    two_class = _two_class_tables(spark, data_dir)
+def validate(plan: DataFrame, read: Callable[[str], DataFrame]) -> DataFrame:
+    """(run_id, estimator, table_name, n_features, status, reason) per distinct request.
+
+    ``read`` gives the training table of a name.
+    """
+    plan = plan.dropDuplicates(["run_id"])
+    two_class = _two_class_tables(read)
     estimator = F.lower(F.trim(F.col("estimator")))
     table = F.col("table_name")
     # Inside an array, text behind the object or single quotes can't pass for an object.
@@ -77,7 +81,8 @@ def validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_run_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or reject every distinct request; rejected ones are written with reasons."""
-    checked = validate(spark, data_dir).drop("params", "seed")
+    plan = read_named(spark, data_dir, "run_plan")
+    checked = validate(plan, lambda name: read_named(spark, data_dir, name)).drop("params", "seed")
     out = job_dir(spark, "validate_run_plan", data_dir)
     publish(checked.where(F.col("status") == "rejected"), f"{out}/rejected")
     return checked
@@ -104,6 +109,10 @@ def _header(run) -> list[Column]:
     ]
 
 
+def _error_text(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}"
+
+
 def _write_run(spark: SparkSession, rows: tr.TrainingRows, run, folder: str) -> str | None:
     """Train one accepted run and write its report to ``folder``; the error text if it fails.
 
@@ -129,41 +138,83 @@ def _write_run(spark: SparkSession, rows: tr.TrainingRows, run, folder: str) ->
             finally:
                 report.unpersist()
     except Exception as error:  # a failing run is reported, and the others go on
-        return f"{type(error).__name__}: {error}"
+        return _error_text(error)
     return None
 
 
+class _TrainingTables:
+    """The training tables of a comparison, each read once and kept until it ends.
+
+    Only labels and the features that some request can use are kept.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, n_features: int):
+        self.spark, self.data_dir = spark, data_dir
+        self.wanted = {"label", *(f"col_{i}" for i in range(n_features))}
+        self.read: dict[str, DataFrame] = {}
+
+    def __call__(self, name: str) -> DataFrame:
+        if name not in self.read:
+            table = read_named(self.spark, self.data_dir, name)
+            columns = [c for c in table.columns if c in self.wanted]
+            self.read[name] = table.select(columns).persist(StorageLevel.MEMORY_AND_DISK)
+        return self.read[name]
+
+    def release(self) -> None:
+        for table in self.read.values():
+            table.unpersist()
+
+
+def _run_all(spark: SparkSession, tables: _TrainingTables, pending: list, folder: dict, concurrent_runs: int) -> dict:
+    """Write the reports of all ``pending`` runs; the error texts of those that fail, by run.
+
+    Runs that use the same rows and features share them. Rows are released as soon as their
+    runs are done, while those of other rows go on.
+    """
+    inputs: dict[tuple, list] = {}
+    for run in pending:
+        spec = ESTIMATORS[run["estimator"]]
+        shared = (run["table_name"], run["n_features"], spec.non_negative, spec.family == CLUSTERING)
+        inputs.setdefault(shared, []).append(run)
+    errors, started = {}, []
+    # Independent runs share the cluster; a single small fit leaves most of it idle.
+    with ThreadPoolExecutor(max_workers=concurrent_runs) as pool:
+        for (name, n_features, *_), runs in inputs.items():
+            try:
+                rows = tr.training_rows(tables(name), ESTIMATORS[runs[0]["estimator"]], n_features)
+            except Exception as error:  # no rows to train on: an error of each of these runs
+                errors |= {run["run_id"]: _error_text(error) for run in runs}
+                continue
+            jobs = {run["run_id"]: pool.submit(_write_run, spark, rows, run, folder[run["run_id"]]) for run in runs}
+            started.append((rows, jobs))
+        for rows, jobs in started:
+            errors |= {run_id: text for run_id, job in jobs.items() if (text := job.result())}
+            rows.assembled.unpersist()
+    return errors
+
+
 def compare_models(spark: SparkSession, data_dir: str, concurrent_runs: int = 4) -> DataFrame:
     """Run every accepted request and gather all reports into one comparison table.
 
-    Runs on the same rows and features share one persisted input; up to
-    ``concurrent_runs`` of them are submitted at once. Runs already written by an earlier
-    call over the same data are not repeated. A failed run gives one ``error`` row and is
-    tried again by the next call.
+    Each training table is read once. Runs on the same rows and features share one persisted
+    input, and up to ``concurrent_runs`` of all runs are submitted at once. Runs already written
+    by an earlier call over the same data are not repeated. A run that fails, or whose rows
+    can't be prepared, gives one ``error`` row and is tried again by the next call.
     """
     base = job_dir(spark, "compare_models", data_dir)
-    accepted = validate(spark, data_dir).where(F.col("status") == "ok").orderBy("run_id").collect()
-    stamps = {
-        name: content_stamp(spark, table_path(data_dir, name)) for name in {r["table_name"] for r in accepted}
-    }
-    folder = {r["run_id"]: _run_folder(base, r, stamps[r["table_name"]]) for r in accepted}
-    inputs: dict[tuple, list] = {}
-    for run in accepted:
-        if not path_exists(spark, folder[run["run_id"]] + "/_SUCCESS"):
-            spec = ESTIMATORS[run["estimator"]]
-            shared = (run["table_name"], run["n_features"], spec.non_negative, spec.family == CLUSTERING)
-            inputs.setdefault(shared, []).append(run)
-    errors = {}
-    for (name, n_features, *_), runs in inputs.items():
-        table = read_named(spark, data_dir, name)
-        rows = tr.training_rows(table, ESTIMATORS[runs[0]["estimator"]], n_features)
-        try:
-            # Independent runs share the cluster; a single small fit leaves most of it idle.
-            with ThreadPoolExecutor(max_workers=concurrent_runs) as pool:
-                failed = pool.map(lambda r: _write_run(spark, rows, r, folder[r["run_id"]]), runs)
-                errors |= {run["run_id"]: text for run, text in zip(runs, failed) if text}
-        finally:
-            rows.assembled.unpersist()
+    plan = read_named(spark, data_dir, "run_plan")
+    most = plan.agg(F.max(F.coalesce("n_features", F.lit(4)))).first()[0]
+    tables = _TrainingTables(spark, data_dir, most or 0)
+    try:
+        accepted = validate(plan, tables).where(F.col("status") == "ok").orderBy("run_id").collect()
+        stamps = {
+            name: content_stamp(spark, table_path(data_dir, name)) for name in {r["table_name"] for r in accepted}
+        }
+        folder = {r["run_id"]: _run_folder(base, r, stamps[r["table_name"]]) for r in accepted}
+        pending = [r for r in accepted if not path_exists(spark, folder[r["run_id"]] + "/_SUCCESS")]
+        errors = _run_all(spark, tables, pending, folder, concurrent_runs)
+    finally:
+        tables.release()
     parts = [spark.createDataFrame([], COMPARISON_SCHEMA)]
     for run in accepted:
         text = errors.get(run["run_id"])

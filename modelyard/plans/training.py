@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from modelyard.operators import confusion as cm
 from modelyard.operators import curves, model_state, reports
 from modelyard.operators import regression as reg
+from modelyard.operators.nearest_centre import settle
 from modelyard.operators.quality import split_usable
 from modelyard.plans.estimators import (
     CLASSIFICATION,
@@ -37,6 +38,8 @@ from modelyard.plans.estimators import (
 from modelyard.sources.tables import select_features
 from modelyard.workspace import checkpointed, ensure_checkpoint_dir, write_table
 
+#: Settings of k-means under which its result is no fixed point.
+PASS_LIMITS = {"maxIter", "tol", "distanceMeasure"}
 REPORT_SCHEMA = "metric string, item string, value double"
 
 
@@ -138,6 +141,7 @@ def fit_rows(
     """Fit ``estimator``, a registered name or an MLlib object, and score the same rows.
 
     ``params`` and ``seed`` apply to registered names; an object keeps its own settings.
+    k-means goes on until no point changes its cluster, unless ``params`` say when to stop.
     """
     ensure_checkpoint_dir(rows.assembled.sparkSession)
     spec = estimator_spec(estimator)
@@ -154,6 +158,8 @@ def fit_rows(
         model_est.set(model_est.getParam("weightCol"), "weight")
     started = time.perf_counter()
     model = model_est.fit(data)
+    if spec.name == "kmeans" and isinstance(estimator, str) and not params.keys() & PASS_LIMITS:
+        model = settle(data, rows.features, model.clusterCenters())
     elapsed = time.perf_counter() - started
     return TrainedRun(
         spec, model, rows.features, rows.assembled, model.transform(rows.assembled), params, elapsed
