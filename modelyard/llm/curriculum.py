@@ -76,6 +76,10 @@ def source_targets(sized: DataFrame, schedule: DataFrame) -> DataFrame:
     )
 
 
+#: What placing adds to a document.
+NEW = ["size", "source_size", "target", "positions"]
+
+
 def _position(share: Column) -> Column:
     """When a source with the phases in ``reached`` has given ``share`` of its target."""
     phase = F.size(F.filter("reached", lambda x: x <= share))
@@ -83,16 +87,8 @@ def _position(share: Column) -> Column:
     return (phase - 1 + (share - low) / (high - low)) / (F.size("reached") - 1)
 
 
-def place_documents(docs: DataFrame, schedule: DataFrame | None = None) -> DataFrame:
-    """``docs`` with ``size, source_size, target, positions``, in no order.
-
-    ``positions`` has a number from 0 to 1 for each time that the document is used; it is
-    empty for those left out. ``schedule`` has ``source, phases`` (positive weights) for every
-    source, by default ``rotating_schedule``. Null is a source too. Empty texts have size 0 and
-    are placed once if their source's demand covers their part. The order within a source is a
-    hash of id and text, so reruns agree and repeated rows stand together. A column of ``docs``
-    with one of the four new names is replaced.
-    """
+def _placed_rows(docs: DataFrame, schedule: DataFrame | None) -> DataFrame:
+    """``row, size, source_size, target, positions``, with all columns of ``docs`` in ``row``."""
     hashed = F.pmod(F.xxhash64("doc_id", "text"), F.lit(PARTS * 2**20))
     sized = docs.select(
         F.struct("*").alias("row"), "source", word_count("text").alias("size"),
@@ -105,7 +101,6 @@ def place_documents(docs: DataFrame, schedule: DataFrame | None = None) -> DataF
     part = F.element_at("parts", F.col("part"))
     demand = part["before"] + F.col("within") * part["words"]
     rounds = F.transform(F.sequence(F.lit(0), F.lit(MOST_REPEATS - 1)), lambda k: F.col("demand") + k * F.col("source_size"))
-    new = ["size", "source_size", "target", "positions"]
     return (
         sized.alias("d")
         .join(sources.alias("s"), F.expr("d.source <=> s.source"))
@@ -116,11 +111,28 @@ def place_documents(docs: DataFrame, schedule: DataFrame | None = None) -> DataF
                 F.filter(rounds, lambda x: x < F.col("target")), lambda x: _position(x / F.col("target"))
             ),
         )
-        .select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in new], *new)
+        .select("row", *NEW)
     )
 
 
+def place_documents(docs: DataFrame, schedule: DataFrame | None = None) -> DataFrame:
+    """``docs`` with ``size, source_size, target, positions``, in no order.
+
+    ``positions`` has a number from 0 to 1 for each time that the document is used; it is
+    empty for those left out. ``schedule`` has ``source, phases`` (positive weights) for every
+    source, by default ``rotating_schedule``. Null is a source too. Empty texts have size 0 and
+    are placed once if their source's demand covers their part. The order within a source is a
+    hash of id and text, so reruns agree and repeated rows stand together. A column of ``docs``
+    with one of the four new names is replaced.
+    """
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in NEW]
+    return _placed_rows(docs, schedule).select(*kept, *NEW)
+
+
 def training_order(docs: DataFrame, schedule: DataFrame | None = None) -> DataFrame:
-    """The rows of ``docs`` as often as they are used, sorted by training position."""
-    placed = place_documents(docs, schedule).withColumn("position", F.explode("positions"))
-    return placed.orderBy("position", F.xxhash64("doc_id")).select(docs.columns)
+    """The rows of ``docs`` as often as they are used, sorted by training position.
+
+    All columns stay as they are, whatever their names.
+    """
+    placed = _placed_rows(docs, schedule).select("row", F.explode("positions").alias("position"))
+    return placed.orderBy("position", F.xxhash64("row.doc_id")).select("row.*")

@@ -45,11 +45,9 @@ def quality_by_votes(spark: SparkSession, data_dir: str) -> DataFrame:
         docs.select("doc_id", quality_votes.measures("text").alias("measured"))
         .withColumn("votes", quality_votes.votes("measured"))
     )
-    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return (
         measured.join(F.broadcast(quality_votes.quality_by_votes(measured)), "votes")
-        .select("doc_id", "measured.*", "votes", "quality")
-        .withColumn("base_failed", failed)
+        .select("doc_id", "measured.*", "votes", "quality", quality_votes.unfit("measured").alias("base_failed"))
         .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= quality_votes.KEEP_FROM))
         .select(
             "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

@@ -3,13 +3,13 @@
 Each document becomes a set of hashed word shingles. Documents with equal sets form a class
 and only its smallest id goes on. For each of ``bands * band_rows`` permutations a sketch keeps
 the smallest hash, compressed to its count of leading zeros and the mantissa bits behind
-them. Classes that agree in one whole band of registers come into the same family. Within a
-family, the collision-corrected share of equal registers rules out pairs that are far below
-the threshold, and the full sets decide about the others.
+them. Sketches are compared among the classes that agree in one whole band of registers. Those
+whose collision-corrected share of equal registers comes near the threshold form families.
+Texts are read for families only, and the full sets of their members decide.
 
-Work never lists all pairs of a group: a band ties its members to its smallest id, and a
-family returns the links that hold its components together. Families too large for one task
-are cut into blocks, and each pair of blocks is a task of its own.
+Work never lists all pairs of a group: of a band's members, as of a family's, only the links
+that hold them together are returned. Groups too large for one task are cut into blocks, and
+each pair of blocks is compared by itself.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ MANTISSA_BITS = 10
 DOCUMENT_WEIGHT = 2_000
 #: The weight of a block: documents of one family that a task holds at once.
 BLOCK_WEIGHT = 4_000_000
+#: Sketches of one band that are compared at once.
+BAND_BLOCK = 4_096
 
 
 @dataclass(frozen=True)
@@ -90,9 +93,9 @@ def _shingles(text: bytes | None, words: int) -> np.ndarray:
 
 
 def sketch_documents(docs: DataFrame, rule: Rule) -> DataFrame:
-    """``doc_id, n_shingles, set_a, set_b, bands``: set size, 128-bit set hash, band keys.
+    """``doc_id, n_shingles, set_a, set_b, sketch, bands``: set size, 128-bit set hash, registers, band keys.
 
-    Texts without a word have no set hash and no bands.
+    Texts without a word have no set hash, registers and bands.
     """
 
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,9 +104,10 @@ def sketch_documents(docs: DataFrame, rule: Rule) -> DataFrame:
             for text in batch.column(1).cast(pa.binary()).to_pylist():
                 found = _shingles(text, rule.shingle_words)
                 if not len(found):
-                    rows.append((0, None, None, None))
+                    rows.append((0, None, None, None, None))
                     continue
-                cells = registers(found, rule.bands * rule.band_rows).astype(np.uint64)
+                sketch = registers(found, rule.bands * rule.band_rows)
+                cells = sketch.astype(np.uint64)
                 keys = np.arange(rule.bands, dtype=np.uint64)
                 for column in cells.reshape(rule.bands, rule.band_rows).T:
                     keys = mix(keys * np.uint64(65_537) + column + np.uint64(1))
@@ -111,30 +115,94 @@ def sketch_documents(docs: DataFrame, rule: Rule) -> DataFrame:
                     len(found),
                     int(found.sum(dtype=np.uint64).view(np.int64)),
                     int(mix(found ^ np.uint64(0x5BD1E995)).sum(dtype=np.uint64).view(np.int64)),
+                    sketch.tobytes(),
                     keys.view(np.int64),
                 ))
-            count, set_a, set_b, bands = zip(*rows) if rows else ((), (), (), ())
+            count, set_a, set_b, sketch, bands = zip(*rows) if rows else ((), (), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).cast(pa.int64()),
                     pa.array(count, pa.int64()),
                     pa.array(set_a, pa.int64()),
                     pa.array(set_b, pa.int64()),
+                    pa.array(sketch, pa.binary()),
                     pa.array(bands, pa.list_(pa.int64())),
                 ],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "bands"],
+                names=["doc_id", "n_shingles", "set_a", "set_b", "sketch", "bands"],
             )
 
     return docs.select("doc_id", "text").mapInArrow(
-        sketches, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
+        sketches, "doc_id long, n_shingles long, set_a long, set_b long, sketch binary, bands array<long>"
     )
 
 
-def _families(classes: DataFrame) -> DataFrame:
-    """``(node, family)`` for the classes that share a band with another one."""
+def _likely(i: int, cells: np.ndarray, size: np.ndarray, side: np.ndarray, rule: Rule) -> np.ndarray:
+    """Which sets behind number ``i`` may be near duplicates of it, by size and sketch.
+
+    Sets of two different blocks are only compared across them.
+    """
+    later = slice(i + 1, None)
+    low, high = np.minimum(size[i], size[later]), np.maximum(size[i], size[later])
+    likely = 100 * low >= rule.percent * high
+    if (side != side[0]).any():
+        likely &= side[later] != side[i]
+    if likely.any():
+        alike = estimated_jaccard((cells[later] == cells[i]).mean(axis=1), size[i], size[later])
+        likely &= alike >= rule.percent / 100 - rule.slack
+    return likely
+
+
+def _likely_links(ids: np.ndarray, cells: np.ndarray, size: np.ndarray, side: np.ndarray, rule: Rule) -> list[tuple]:
+    """Links that join up the members of one band whose sketches are alike."""
+    group, links = np.arange(len(ids)), []
+    for i in range(len(ids) - 1):
+        apart = group[i + 1 :] != group[i]
+        if not apart.any():
+            continue
+        near = np.flatnonzero(apart & _likely(i, cells, size, side, rule)) + i + 1
+        if len(near):
+            joined, first = np.unique(group[near], return_index=True)
+            links += [(ids[i], ids[j]) for j in near[first]]
+            group[np.isin(group, joined)] = group[i]
+    return links
+
+
+def _families(classes: DataFrame, rule: Rule) -> DataFrame:
+    """``(node, family)`` for the classes with a likely near duplicate."""
     keys = classes.select(F.col("rep").alias("u"), F.explode("bands").alias("band"))
-    shared = keys.groupBy("band").agg(F.min("u").alias("v"), F.max("u").alias("most")).where("v != most")
-    found = connected_components(keys.join(shared.drop("most"), "band").select("u", "v"))
+    shared = keys.groupBy("band").agg(F.ceil(F.count("*") / BAND_BLOCK).alias("blocks"), F.count("*").alias("n"))
+    members = (
+        keys.join(shared.where("n > 1").drop("n"), "band")
+        .withColumn("side", F.pmod(F.xxhash64("u"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .select("u", "band", F.least("side", "other").alias("first"), F.greatest("side", "other").alias("second"), "side")
+    )
+    group = ["band", "first", "second"]
+    sketched = members.join(classes.select(F.col("rep").alias("u"), "n_shingles", "sketch"), "u")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: pa.Table | None = None
+        for batch in chain(batches, [None]):
+            table = kept if batch is None else pa.Table.from_batches([*(kept.to_batches() if kept else []), batch])
+            if not table:
+                continue
+            keys = np.column_stack([table.column(name).to_numpy() for name in group])
+            cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
+            # The last group may go on in the next batch.
+            kept = table.slice(cuts[-2]) if batch is not None else None
+            table = table.slice(0, cuts[-2]) if batch is not None else table
+            if not table:
+                continue
+            ids, size, side = (table.column(name).to_numpy() for name in ("u", "n_shingles", "side"))
+            cells = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint16).reshape(len(ids), -1)
+            links = []
+            for a, b in zip(cuts, cuts[1:] if batch is None else cuts[1:-1]):
+                links += _likely_links(ids[a:b], cells[a:b], size[a:b], side[a:b], rule)
+            u, v = zip(*links) if links else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(u, pa.int64()), pa.array(v, pa.int64())], names=["u", "v"])
+
+    links = sketched.repartition(*group).sortWithinPartitions(*group).mapInArrow(compare, "u long, v long")
+    found = connected_components(links)
     return found.unionByName(found.select(F.col("root").alias("node"), "root").distinct())
 
 
@@ -142,7 +210,6 @@ def _link_block(table: pa.Table, rule: Rule) -> pa.Table:
     """Links that join up the near duplicates among the documents of one pair of blocks."""
     ids = table.column("doc_id").to_numpy()
     side = table.column("side").to_numpy()
-    within = len(np.unique(side)) == 1
     sets = [_shingles(t, rule.shingle_words) for t in table.column("text").cast(pa.binary()).to_pylist()]
     size = np.array([len(s) for s in sets])
     cells = np.stack([registers(s, rule.bands * rule.band_rows) for s in sets])
@@ -152,13 +219,7 @@ def _link_block(table: pa.Table, rule: Rule) -> pa.Table:
     group = np.arange(len(ids))
     links = []
     for i in range(len(ids) - 1):
-        later = slice(i + 1, None)
-        low, high = np.minimum(size[i], size[later]), np.maximum(size[i], size[later])
-        alike = estimated_jaccard((cells[later] == cells[i]).mean(axis=1), size[i], size[later])
-        likely = (group[later] != group[i]) & (100 * low >= rule.percent * high)
-        likely &= alike >= rule.percent / 100 - rule.slack
-        if not within:
-            likely &= side[later] != side[i]
+        likely = (group[i + 1 :] != group[i]) & _likely(i, cells, size, side, rule)
         if not likely.any():
             continue
         present[places[i]] = True
@@ -177,7 +238,7 @@ def _link_block(table: pa.Table, rule: Rule) -> pa.Table:
 def _links(docs: DataFrame, classes: DataFrame, rule: Rule) -> DataFrame:
     """Verified links between class representatives that keep components connected."""
     members = checkpointed(
-        _families(classes)
+        _families(classes, rule)
         .join(classes.select(F.col("rep").alias("node"), "n_shingles"), "node")
         .withColumnRenamed("root", "family")
     )
@@ -214,15 +275,15 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     filled = sketches.where("n_shingles > 0 and doc_id is not null")
     classes = checkpointed(
         filled.groupBy("set_a", "set_b")
-        .agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("one"))
-        .select("set_a", "set_b", F.col("one.doc_id").alias("rep"), "one.n_shingles", "one.bands")
+        .agg(F.min(F.struct("doc_id", "n_shingles", "sketch", "bands")).alias("one"))
+        .select("set_a", "set_b", F.col("one.doc_id").alias("rep"), "one.n_shingles", "one.sketch", "one.bands")
     )
     roots = connected_components(_links(docs, classes, rule))
     component = classes.join(roots, F.col("rep") == F.col("node"), "left").select(
         "set_a", "set_b", F.coalesce("root", "rep").alias("component")
     )
     return (
-        sketches.drop("bands")
+        sketches.drop("sketch", "bands")
         .join(component, ["set_a", "set_b"], "left")
         .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")))
         .select(
@@ -233,12 +294,19 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
-    """``docs`` without its near duplicates; of each group the smallest id stays.
+    """``docs`` without its near duplicates, with their columns unchanged.
 
-    Of rows that repeat a ``doc_id``, one stays.
+    Of each group the row with the smallest ``doc_id`` stays; one without an id only if no other
+    has one. Rows count by their text alone: different texts stay although they share an id, and
+    so do all texts that are null or hold no word.
     """
-    dropped = near_duplicates(docs, rule).where("not kept").select("doc_id")
-    kept = docs.join(dropped.distinct().hint("merge"), "doc_id", "left_anti").select(docs.columns)
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(
-        kept.where("doc_id is null")
+    # Rows are told apart by a number of their own, as ids may repeat.
+    numbered = checkpointed(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")))
+    texts = numbered.select(F.col("number").alias("doc_id"), "row.text")
+    order = F.struct(F.col("row.doc_id").isNull(), "row.doc_id", "number")
+    chosen = (
+        near_duplicates(texts, rule).select(F.col("doc_id").alias("number"), "component_id")
+        .join(numbered.select("number", order.alias("order")), "number")
+        .groupBy("component_id").agg(F.min("order")["number"].alias("number"))
     )
+    return numbered.join(chosen.select("number"), "number", "left_semi").select("row.*")

@@ -125,7 +125,7 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity()) -> DataFrame
 
     ``pieces`` needs ``doc_id, piece, start, length`` and may have more columns; it is read
     twice, so store it first. Blocks of about ``BLOCK_PIECES`` are packed apart from each
-    other, however many pieces there are. No piece may exceed a capacity by itself. An
+    other, however many pieces there are and however often a ``doc_id`` repeats. No piece may exceed a capacity by itself. An
     empty table gives an empty result.
     """
     blocks = max(1, math.ceil(pieces.count() / BLOCK_PIECES))
@@ -139,7 +139,7 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity()) -> DataFrame
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     return (
-        pieces.withColumn("block", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(blocks)))
+        pieces.withColumn("block", F.pmod(F.xxhash64("doc_id", "piece", F.monotonically_increasing_id()), F.lit(blocks)))
         .groupBy("block")
         .applyInArrow(pack, f"{columns}, sequence_id long, offset long")
     )

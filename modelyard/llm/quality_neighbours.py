@@ -23,6 +23,8 @@ BUCKETS = 4_096
 REPEAT_TERMS = 64
 #: The score from which a text counts as good.
 GOOD_FROM = 0.3
+#: The score of every text where there are no labelled ones.
+UNKNOWN = 0.5
 
 
 def count_quality_terms(data: bytes) -> np.ndarray:
@@ -47,6 +49,8 @@ class NeighbourModel:
 
     def scores(self, terms: np.ndarray) -> np.ndarray:
         """The share of label 1 among each row's neighbours, weighted by cosine."""
+        if not len(self.labels):
+            return np.full(len(terms), UNKNOWN)
         cosine = self.latent(terms) @ self.vectors.T
         k = min(self.neighbours, len(self.labels))
         nearest = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
@@ -69,12 +73,14 @@ def fit_neighbours(
     """Fit on up to ``per_label`` ids of each label of ``labelled`` (``doc_id, label``: 0 or 1).
 
     Their texts come from ``docs``. The sample takes the smallest hashes of ``doc_id``, so
-    reruns agree. Null labels, and ids that ``docs`` doesn't have, don't count.
+    reruns agree. Null labels, and ids that ``docs`` doesn't have, don't count. With nothing to
+    learn from, every text scores ``UNKNOWN`` and is kept.
     """
     sample = labelled_sample(labelled.where("label in (0, 1)"), "label", docs, per_label)
     labels, terms = sample_matrix(sample, "label", count_quality_terms)
     if not len(labels):
-        raise ValueError("no labelled row has a text; there is nothing to learn from")
+        nothing = np.zeros((0, 0), np.float32)
+        return NeighbourModel(nothing, nothing, nothing, np.zeros(0), neighbours)
     weights = inverse_frequencies(terms)
     vectors = unit_rows(terms * weights)
     projection = truncated_basis(vectors, rank)

@@ -12,6 +12,7 @@ import base64
 import os
 import re
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import tiktoken
@@ -20,6 +21,8 @@ import tiktoken
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct words a worker remembers before it starts afresh; about 200 bytes each.
 REMEMBERED = 600_000
+#: The special token of these vocabularies; its id follows the last rank.
+END_OF_TEXT = "<|endoftext|>"
 
 _WORD_START = re.compile(r" (?=\S)")
 
@@ -34,7 +37,7 @@ def read_vocabulary(path: str | None = None) -> str:
 
 
 class WordTokens:
-    """Encodes texts to little-endian 32-bit ids; strings of special tokens are plain text."""
+    """Encodes texts to little-endian 32-bit ids; ``END_OF_TEXT`` in a text is one token."""
 
     def __init__(self, vocabulary: str):
         ranks = {base64.b64decode(a): int(b) for a, b in map(str.split, vocabulary.splitlines())}
@@ -44,6 +47,8 @@ class WordTokens:
         self.byte_length = np.zeros(max(ranks.values()) + 1, np.int64)
         self.byte_length[list(ranks.values())] = [len(token) for token in ranks]
         self.starts_word = np.zeros(len(self.byte_length), bool)
+        self.end_of_text = np.array([len(self.byte_length)], "<u4").tobytes()
+        self.byte_length = np.append(self.byte_length, len(END_OF_TEXT))
         self.starts_word[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
         self.known: dict[str, bytes] = {}
 
@@ -62,11 +67,16 @@ class WordTokens:
         self.known.update({w: self.encode(" " + w) for w in words if " " in w})
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text."""
+        """The ids of each text; the parts between special tokens are encoded by themselves."""
+        parts = [text.split(END_OF_TEXT) for text in texts]
+        ids = iter(self._encode_plain(list(chain.from_iterable(parts))))
+        return [self.end_of_text.join(islice(ids, len(part))) for part in parts]
+
+    def _encode_plain(self, texts: list[str]) -> list[bytes]:
         split = [_WORD_START.split(text) for text in texts]
         heads = [self.encode(words.pop(0)) for words in split]
         used = set().union(*split)
-        new = used - self.known.keys()
+        new = used.difference(self.known)
         if new:
             self._learn(new if len(self.known) <= REMEMBERED else used)
         find = self.known.__getitem__

@@ -28,9 +28,7 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 @given(st.text(alphabet="ab \n\t\xa0é,'1", max_size=60))
@@ -55,9 +53,10 @@ def test_word_tokens_equal_the_tokenizer(tokenizer, text):
     test_word_tokens_equal_the_tokenizer.tokens = tokens = getattr(
         test_word_tokens_equal_the_tokenizer, "tokens", None
     ) or WordTokens(read_vocabulary())
-    ids = np.frombuffer(tokens.encode_all([text, text + " <|endoftext|> x"])[0], "<u4")
-    encoded = tokenizer.encode(text, add_special_tokens=False)
-    assert ids.tolist() == encoded.ids
+    marked = f"{text}<|endoftext|>{text} <|endoftext|> x"
+    ids, with_marks = (np.frombuffer(i, "<u4") for i in tokens.encode_all([text, marked]))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert with_marks.tolist() == tokenizer.encode(marked, add_special_tokens=False).ids
     if text:
         starts, ends = section_tokens.token_spans(ids, tokens.byte_length, text.encode())
         covered = [(int(a), int(b)) for a, b in zip(starts, ends)]
@@ -123,8 +122,32 @@ def test_near_duplicates_equal_brute_force(spark, docs, odd_docs, empty_docs):
     assert near_duplicates.near_duplicates(empty_docs).count() == 0
 
 
+def test_unrelated_pages_of_one_template_stay_apart(spark):
+    """Made-up pages that share half of their text, some of them real copies."""
+    shared = " ".join(f"menu{i}" for i in range(60))
+    own = [" ".join(f"p{k - k % 50 if k % 50 == 7 else k}w{i}" for i in range(70)) for k in range(600)]
+    pages = [(k, f"{shared} {text}{' end' * (k % 3)}", None, None, 0) for k, text in enumerate(own)]
+    table = spark.createDataFrame(pages, DOCUMENTS)
+    rule = near_duplicates.Rule(3, 85)
+    found = near_duplicates.near_duplicates(table, rule).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _components(table.collect(), 3, 85)
+    classes = near_duplicates.sketch_documents(table, rule).withColumnRenamed("doc_id", "rep")
+    # Texts are only read of families.
+    assert near_duplicates._families(classes, rule).count() < 60
+
+
+def test_rows_that_share_an_id_count_by_their_text(spark):
+    texts = ["one text of five words here", "another text that is unlike it", "One text of five words here", None, "a third text with this id"]
+    rows = [(i, t, n, n) for n, (i, t) in enumerate(zip([7, 7, 3, 7, None], texts))]
+    table = spark.createDataFrame(rows, "doc_id long, text string, number int, component_id int")
+    kept = near_duplicates.keep_one_of_each(table)
+    assert kept.columns == table.columns
+    assert sorted(r.number for r in kept.collect()) == [1, 2, 3, 4]
+
+
 def test_large_families_are_split_without_losing_links(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_WEIGHT", 8_000)
+    monkeypatch.setattr(near_duplicates, "BAND_BLOCK", 4)
     texts = [" ".join(f"w{i}" for i in range(k, k + 60)) for k in range(25)]
     table = spark.createDataFrame([(i, t, None, None, 0) for i, t in enumerate(texts)], DOCUMENTS)
     found = near_duplicates.near_duplicates(table, near_duplicates.Rule(3, 85)).collect()
@@ -205,8 +228,9 @@ def test_quality_of_held_out_texts(spark, mid_dir, odd_docs, empty_docs):
     assert (np.subtract.outer(good, bad) > 0).mean() > 0.9
     assert odd_docs.select(quality_neighbours.quality_score(model, "text").alias("s")).where("s between 0 and 1").count() == 10
     assert quality_neighbours.keep_good_texts(empty_docs, model).count() == 0
-    with pytest.raises(ValueError):
-        quality_neighbours.fit_neighbours(labels.limit(0), table)
+    untaught = quality_neighbours.fit_neighbours(labels.limit(0), table)
+    assert {r[0] for r in odd_docs.select(quality_neighbours.quality_score(untaught, "text")).collect()} == {0.5}
+    assert quality_neighbours.keep_good_texts(odd_docs, untaught).count() == odd_docs.count()
 
 
 def test_packed_pieces_rebuild_every_document(docs, odd_docs, empty_docs, tokenizer):
@@ -247,6 +271,10 @@ def test_sources_meet_their_targets(docs, odd_docs, empty_docs):
     assert curriculum.place_documents(odd_docs).count() == 10
     assert curriculum.training_order(docs).columns == docs.columns
     assert curriculum.place_documents(empty_docs).count() == 0
+    clashing = docs.withColumnsRenamed({"n_chars": "position", "lang": "Size"}).withColumn("positions", F.lit("x"))
+    ordered = curriculum.training_order(clashing)
+    assert ordered.columns == clashing.columns
+    assert set(ordered.distinct().collect()) <= set(clashing.collect())
 
 
 def test_growing_weight_moves_a_source_back(spark):
