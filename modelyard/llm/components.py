@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.workspace import checkpointed
 
+#: Groups that the edges of one node are dealt to.
+SALTS = 64
+
 
 def _state(edges: DataFrame) -> tuple:
     """A number pair that changes when the set of edges does."""
@@ -16,19 +19,28 @@ def _state(edges: DataFrame) -> tuple:
     return tuple(row)
 
 
+def _with_least(edges: DataFrame) -> DataFrame:
+    """``edges`` with ``m``, the smallest neighbour ``v`` of each node ``u``.
+
+    A node's edges are dealt to ``SALTS`` groups that are joined by themselves, so one with very
+    many neighbours is not left to one task.
+    """
+    edges = edges.withColumn("salt", F.pmod(F.xxhash64("v"), F.lit(SALTS)))
+    groups = edges.groupBy("u", "salt").agg(F.min("v").alias("m"))
+    groups = groups.withColumn("m", F.min("m").over(Window.partitionBy("u")))
+    return edges.join(groups, ["u", "salt"]).drop("salt")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang every larger neighbour of a node on the smallest node next to it."""
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    least = both.groupBy("u").agg(F.min("v").alias("m"))
-    least = least.select("u", F.least("u", "m").alias("m"))
-    return both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return _with_least(both).where("v > u").select(F.col("v").alias("u"), F.least("u", "m").alias("v"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang a node and its smaller neighbours on the smallest of them."""
-    least = edges.groupBy("u").agg(F.min("v").alias("m"))
-    moved = edges.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return moved.unionByName(least.select("u", F.col("m").alias("v"))).distinct()
+    hung = F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v"))
+    return _with_least(edges).select(hung.alias("u"), F.col("m").alias("v")).distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
