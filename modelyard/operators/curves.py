@@ -142,6 +142,39 @@ def roc_curve(points: DataFrame, keys: Sequence[str] = ("model_name",)) -> DataF
     return curve.unionByName(origin)
 
 
+def area_intervals(points: DataFrame, keys: Sequence[str] = ("model_name",), width: float = 1.959964) -> DataFrame:
+    """The ROC area of each group with its standard error and confidence interval.
+
+    ``points`` comes from ``roc_points``. A positive row is worth the share of negatives it beats, a
+    negative row the share of positives that beat it, ties counting half; how much these vary
+    tells how far the area may be off by chance. ``width`` is the interval's half in standard
+    errors. The area is NULL without both classes, the rest also with fewer than two rows of either.
+    """
+    keys = list(keys)
+    beaten = (F.col("n") - F.col("fp") + F.col("neg") / 2) / F.nullif("n", F.lit(0))
+    beating = (F.col("tp") - F.col("pos") / 2) / F.nullif("p", F.lit(0))
+
+    def part_of_error(count: str, total: str, squares: str) -> Column:
+        spread = F.greatest(F.col(squares) - F.col(count) * (F.col(total) / F.col(count)) ** 2, F.lit(0.0))
+        return F.when(F.col(count) > 1, spread / (F.col(count) - 1) / F.col(count))
+
+    sums = points.select(*keys, "pos", "neg", "p", "n", beaten.alias("u"), beating.alias("v")).groupBy(*keys).agg(
+        F.first("p").alias("positives"), F.first("n").alias("negatives"),
+        F.sum(F.col("pos") * F.col("u")).alias("u"), F.sum(F.col("pos") * F.col("u") ** 2).alias("uu"),
+        F.sum(F.col("neg") * F.col("v")).alias("v"), F.sum(F.col("neg") * F.col("v") ** 2).alias("vv"),
+    )
+    area, error = F.col("area_under_roc"), F.col("standard_error")
+    return (
+        sums.withColumn("area_under_roc", F.when(F.col("negatives") > 0, F.col("u") / F.nullif("positives", F.lit(0))))
+        .withColumn("standard_error", F.sqrt(part_of_error("positives", "u", "uu") + part_of_error("negatives", "v", "vv")))
+        .select(
+            *keys, "positives", "negatives", "area_under_roc", "standard_error",
+            F.when(error.isNotNull(), F.greatest(area - width * error, F.lit(0.0))).alias("low"),
+            F.when(error.isNotNull(), F.least(area + width * error, F.lit(1.0))).alias("high"),
+        )
+    )
+
+
 def curve_areas(points: DataFrame, keys: Sequence[str] = ("model_name",)) -> DataFrame:
     """(keys, area_under_roc, area_under_pr) by trapezoids over ordered points.
 

@@ -307,3 +307,15 @@ def paired_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of two-class models, compared on the training rows that both have scored."""
     latest = scorelog.latest_scores(_binary_scores(spark, data_dir))
     return scorelog.paired_outcomes(latest, read_named(spark, data_dir, "binary_rows"))
+
+
+def roc_area_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each two-class model's ROC area over its current scores, with a 95 % confidence interval."""
+    latest = scorelog.latest_scores(_binary_scores(spark, data_dir)).where(~F.isnan("label"))
+    return curves.area_intervals(curves.roc_points(latest))
+
+
+def disputed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training rows whose label most two-class models contradict, to be looked at before the next fit."""
+    latest = scorelog.latest_scores(_binary_scores(spark, data_dir))
+    return scorelog.contradicted_labels(latest, read_named(spark, data_dir, "binary_rows"))

@@ -341,3 +341,35 @@ SELECT a.model_name AS model_a, b.model_name AS model_b, count(*) AS n_rows,
 FROM judged a JOIN judged b ON a.row_id = b.row_id AND a.model_name < b.model_name
 GROUP BY a.model_name, b.model_name
 """
+
+ROC_AREA_INTERVALS = f"""
+WITH latest AS ({LATEST_SCORE_PER_ROW}),
+scored AS (SELECT model_name, score, label = 1.0 AS positive FROM latest
+           WHERE label IS NOT NULL AND score IS NOT NULL AND NOT isnan(label) AND NOT isnan(score)),
+levels AS (SELECT model_name, score, count(*) FILTER (WHERE positive) AS pos, count(*) FILTER (WHERE NOT positive) AS neg
+           FROM scored GROUP BY model_name, score),
+placed AS (SELECT *, sum(neg) OVER below - neg / 2 AS beaten, sum(pos) OVER model - sum(pos) OVER below + pos / 2 AS beating,
+                  sum(pos) OVER model AS p, sum(neg) OVER model AS n
+           FROM levels WINDOW below AS (PARTITION BY model_name ORDER BY score), model AS (PARTITION BY model_name)),
+worth AS (SELECT s.model_name, s.positive,
+                 CASE WHEN p > 0 AND n > 0 THEN CASE WHEN s.positive THEN beaten / n ELSE beating / p END END AS w
+          FROM scored s JOIN placed USING (model_name, score)),
+models AS (SELECT model_name, count(*) FILTER (WHERE positive) AS positives, count(*) FILTER (WHERE NOT positive) AS negatives,
+                  avg(w) FILTER (WHERE positive) AS area,
+                  sqrt(var_samp(w) FILTER (WHERE positive) / count(*) FILTER (WHERE positive)
+                       + var_samp(w) FILTER (WHERE NOT positive) / count(*) FILTER (WHERE NOT positive)) AS error
+           FROM worth GROUP BY model_name)
+SELECT model_name, positives, negatives, area, error,
+       CASE WHEN error IS NOT NULL THEN greatest(area - 1.959964 * error, 0) END AS low,
+       CASE WHEN error IS NOT NULL THEN least(area + 1.959964 * error, 1) END AS high
+FROM models
+"""
+
+DISPUTED_LABELS = f"""
+WITH latest AS ({LATEST_SCORE_PER_ROW}),
+truth AS (SELECT DISTINCT row_id, label FROM binary_rows WHERE label IS NOT NULL AND NOT isnan(label))
+SELECT row_id, truth.label, count(*) AS n_models, count(*) FILTER (WHERE prediction <> truth.label) AS n_against
+FROM latest JOIN truth USING (row_id)
+GROUP BY row_id, truth.label
+HAVING 2 * count(*) FILTER (WHERE prediction <> truth.label) > count(*)
+"""

@@ -39,6 +39,8 @@ CASES = [
     (score_logs.score_label_consistency, score_logs_sql.SCORE_LABEL_CONSISTENCY),
     (score_logs.model_drift_by_day, score_logs_sql.MODEL_DRIFT_BY_DAY),
     (score_logs.paired_model_comparison, score_logs_sql.PAIRED_MODEL_COMPARISON),
+    (score_logs.roc_area_intervals, score_logs_sql.ROC_AREA_INTERVALS),
+    (score_logs.disputed_labels, score_logs_sql.DISPUTED_LABELS),
     (table_jobs.table_shape, table_jobs_sql.TABLE_SHAPE),
     (table_jobs.select_features, table_jobs_sql.SELECT_FEATURES),
     (table_jobs.class_labels, table_jobs_sql.CLASS_LABELS),

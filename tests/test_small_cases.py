@@ -217,3 +217,14 @@ def test_exact_curve_windows_are_partitioned(spark, small_dir):
     points = curves.roc_points(scores)
     plan = _plan_text(points)
     assert "SinglePartition" not in plan
+
+
+def test_area_interval_of_four_scores(spark):
+    rows = [("m", 0.9, 1.0), ("m", 0.8, 1.0), ("m", 0.8, 0.0), ("m", 0.3, 0.0), ("one", 0.5, 1.0), ("pair", 0.5, 1.0), ("pair", 0.1, 0.0)]
+    scored = spark.createDataFrame(rows, "model_name string, score double, label double")
+    found = {r.model_name: r for r in curves.area_intervals(curves.roc_points(scored)).collect()}
+    assert found["m"].area_under_roc == pytest.approx(0.875)
+    assert found["m"].standard_error == pytest.approx(0.176777, abs=1e-6)
+    assert (found["m"].low, found["m"].high) == (pytest.approx(0.875 - 1.959964 * 0.1767767, abs=1e-5), 1.0)
+    assert tuple(found["one"])[1:] == (1, 0, None, None, None, None)
+    assert tuple(found["pair"])[1:] == (1, 1, 1.0, None, None, None)
