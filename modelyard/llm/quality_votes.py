@@ -156,13 +156,14 @@ def unfit(measured: str) -> Column:
 
 
 def keep_good_texts(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text is fit and probably good, with their columns unchanged.
+    """The rows of ``docs`` whose text is probably good, with their columns unchanged.
 
-    Null texts and texts without a word are unfit. Repeated rows share a verdict. The texts are
+    Null texts and texts without a word go. ``unfit`` is not asked: about one good text in forty is
+    short or repeats itself, and the votes tell it from the bad ones. Repeated rows share a verdict. The texts are
     measured twice, once to weigh the rules and once to filter, as that moves no text.
     """
     voted = docs.select(measures("text").alias("measured")).select(votes("measured").alias("votes"))
     good = quality_by_votes(voted).where(F.col("quality") >= KEEP_FROM).select("votes")
     row = docs.select(F.struct("*").alias("row"), measures("text").alias("measured"))
-    kept = row.where(~unfit("measured")).withColumn("votes", votes("measured"))
+    kept = row.where("measured.n_words > 0").withColumn("votes", votes("measured"))
     return kept.join(F.broadcast(good), "votes", "left_semi").select("row.*")
