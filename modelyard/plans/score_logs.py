@@ -15,8 +15,10 @@ from modelyard.operators import confusion as cm
 from modelyard.operators import curves, reports
 from modelyard.operators import regression as reg
 from modelyard.operators import scorelog
-from modelyard.sources.tables import read_named
-from modelyard.workspace import VersionedTable, checkpointed, job_dir, passing_tables, publish
+from modelyard.sources.tables import read_named, table_path
+from modelyard.workspace import (
+    VersionedTable, checkpointed, content_stamp, job_dir, passing_tables, path_exists, publish, write_table,
+)
 
 MODEL = ["model_name"]
 
@@ -221,12 +223,18 @@ def latest_score_per_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the scoring log into the current-scores table and return that table.
 
     The table keeps one row per (model_name, row_id); a newer score replaces an older
-    one and a late, older row never does, so running the job again over the same log
-    leaves the table as it was.
+    one and a late, older row never does. A log that was merged before and has the same
+    files since is not read again, and no new version is written for it.
     """
-    table = VersionedTable(spark, job_dir(spark, "latest_score_per_row", data_dir) + "/current")
-    merged = scorelog.merge_latest(table.read(), _binary_scores(spark, data_dir))
-    return table.write(merged)
+    folder = job_dir(spark, "latest_score_per_row", data_dir)
+    table = VersionedTable(spark, folder + "/current")
+    merged_log = f"{folder}/merged/{content_stamp(spark, table_path(data_dir, 'binary_scores'))}"
+    current = table.read()
+    if current is not None and path_exists(spark, merged_log + "/_SUCCESS"):
+        return current
+    written = table.write(scorelog.merge_latest(current, _binary_scores(spark, data_dir)))
+    write_table(spark.range(1), merged_log, files=1)
+    return written
 
 
 def score_label_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
