@@ -144,7 +144,10 @@ def _chunk_edits(turns: DataFrame, chunk_bits: int) -> DataFrame:
     chunks = checkpointed(
         turns.groupBy("conv_id", F.shiftright("place", chunk_bits).alias("chunk"))
         .agg(F.array_sort(F.collect_list(F.struct("place", "code"))).alias("rows"))
-        .select("conv_id", "chunk", F.col("rows.place").alias("places"), F.col("rows")[0]["place"].alias("start"), F.array_join("rows.code", "").alias("codes"))
+        .select(
+            "conv_id", "chunk", F.col("rows.place").alias("places"), F.col("rows")[0]["place"].alias("start"),
+            F.array_join("rows.code", "").alias("codes"),
+        )
         .withColumn("first", F.lag("chunk").over(conversation).isNull())
         .withColumn("last", F.lead("chunk").over(conversation).isNull())
     )
@@ -190,11 +193,15 @@ def repair_turns(turns: DataFrame, chunk_bits: int = CHUNK_BITS) -> DataFrame:
     )
     judged = checkpointed(
         ordered.join(firsts.select("place", F.lit(True).alias("first")), "place", "left")
-        .select("conv_id", "place", F.when(initial.isin("s", "u", "a"), initial).otherwise("-").alias("code"), fault.alias("fault"))
+        .select(
+            "conv_id", "place", F.when(initial.isin("s", "u", "a"), initial).otherwise("-").alias("code"),
+            fault.alias("fault"),
+        )
     )
     removed = F.coalesce(F.col("fault").isin("blank", "duplicate"), F.lit(False))
     late = F.col("fault") == "truncated"
-    left = judged.where(~removed).withColumn("code", F.when(late, F.translate("code", "sua-", "SUA=")).otherwise(F.col("code")))
+    marked = F.when(late, F.translate("code", "sua-", "SUA=")).otherwise(F.col("code"))
+    left = judged.where(~removed).withColumn("code", marked)
     edits = _chunk_edits(left, chunk_bits).unionByName(
         judged.where(removed).select("conv_id", "place", F.lit("D-").alias("edits"))
     )
