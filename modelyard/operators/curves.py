@@ -201,7 +201,7 @@ def curve_areas(points: DataFrame, keys: Sequence[str] = ("model_name",)) -> Dat
     )
 
 
-def _with_edge_position(df: DataFrame, edges: str, score: str, top: int) -> DataFrame:
+def with_edge_position(df: DataFrame, edges: str, score: str, top: int) -> DataFrame:
     """Add ``at``: how many of the sorted ``edges`` lie below ``score``.
 
     That is also the 0-based index of the first edge at or above the score. The
@@ -251,7 +251,7 @@ def binned_points(
         F.array_sort(F.array_distinct("edges")).alias("edges"),
     )
     top = 1 << max(0, math.ceil(math.log2(bins + 1)) - 1)
-    located = _with_edge_position(rows.join(edges, keys), "edges", "score", top)
+    located = with_edge_position(rows.join(edges, keys), "edges", "score", top)
     binned = located.select(
         *keys,
         "is_pos",
@@ -285,4 +285,5 @@ __all__ = [
     "labelled_scores",
     "roc_curve",
     "roc_points",
+    "with_edge_position",
 ]

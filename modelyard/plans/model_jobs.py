@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from modelyard.operators import model_state
 from modelyard.operators import regression as reg
 from modelyard.operators import curves
+from modelyard.operators.tree_rules import tree_leaves
 from modelyard.plans import training as tr
 from modelyard.sources.tables import read_named
 from modelyard.workspace import job_dir, passing_tables, publish, write_table
@@ -395,3 +396,17 @@ def linear_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     scale = (squares / free) ** 0.5 if free > 0 and squares else None
     result = rows.withColumn("standardised_residual", F.col("residual") / F.lit(scale).cast("double"))
     return _finish(spark, job, data_dir, run, result, name="residuals")
+
+
+def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fitted decision tree as rules: each leaf's range of every feature, its rows and its class."""
+    job = "tree_rules"
+    run = _fit(spark, data_dir, job, BINARY, "decision_tree_classifier")
+    leaves, number = tree_leaves(run.model, run.features)
+    limits = [(leaf.number, feature, *ends) for leaf in leaves for feature, ends in leaf.limits.items()]
+    rules = spark.createDataFrame(limits, "leaf int, feature string, lower double, upper double")
+    filled = run.usable.groupBy(number.alias("leaf")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("label") == 1.0).alias("positives")
+    )
+    majority = (2 * F.col("positives") > F.col("n_rows")).cast("double")
+    return _finish(spark, job, data_dir, run, rules.join(filled, "leaf").withColumn("prediction", majority), name="rules")

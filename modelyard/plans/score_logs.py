@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from modelyard.operators import confusion as cm
-from modelyard.operators import curves, reports
+from modelyard.operators import calibration, curves, error_ranges, reports
 from modelyard.operators import regression as reg
 from modelyard.operators import scorelog
 from modelyard.sources.tables import read_named, table_path
@@ -327,3 +327,20 @@ def disputed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows whose label most two-class models contradict, to be looked at before the next fit."""
     latest = scorelog.latest_scores(_binary_scores(spark, data_dir))
     return scorelog.contradicted_labels(latest, read_named(spark, data_dir, "binary_rows"))
+
+
+def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current scores of every two-class model as probabilities that fit the observed positive rate."""
+    latest = scorelog.latest_scores(_binary_scores(spark, data_dir)).select("model_name", "row_id", "label", "score")
+    # A comparison with null is null, and NaN counts as larger than any number.
+    return calibration.calibrate(checkpointed(latest.where(F.abs("score") < float("inf"))))
+
+
+def error_quantiles_by_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each regression model's median, 90 % and 99 % error between any two of its days.
+
+    The summaries per model and day stay in the job's folder, in the table ``days``.
+    """
+    days = error_ranges.summarise_days(_value_scores(spark, data_dir))
+    stored = publish(days, job_dir(spark, "error_quantiles_by_days", data_dir) + "/days", files=None)
+    return error_ranges.quantiles_of_ranges(stored)

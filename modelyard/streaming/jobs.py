@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.operators import scorelog
+from modelyard.operators.drift_alarms import drift_alarms
 from modelyard.operators.quality import split_usable
 from modelyard.plans.estimators import build_estimator
 from modelyard.sources.tables import read_named, select_features
@@ -78,6 +79,34 @@ def stream_hourly_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
 
+def stream_drift_alarms(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stretches of days on which a two-class model does clearly worse than in its first week.
+
+    Each micro-batch updates the counts of its days and then stores the alarms that follow from
+    all days, so an alarm is out as soon as its rows are in, and late rows correct it. Both tables
+    have a version per batch; a repeated batch writes the same versions again.
+    """
+    folder = job_dir(spark, "stream_drift_alarms", data_dir)
+    scores = stream_table(spark, data_dir, "binary_scores", files_per_batch).where(F.col("label").isNotNull())
+    counts = scores.groupBy("model_name", scorelog.utc_day("scored_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("prediction") == F.col("label")).alias("correct")
+    )
+    days, alarms = VersionedTable(spark, f"{folder}/days"), VersionedTable(spark, f"{folder}/alarms")
+    update_days = UpsertSink(days, ["model_name", "day"])
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        update_days(batch, batch_id)
+        alarms.write(drift_alarms(days.read()), version=batch_id)
+
+    _run(counts, sink, f"{folder}/checkpoint")
+    return _kept_table(
+        spark,
+        alarms,
+        "model_name string, first_day date, last_day date, bad_days bigint, n_rows bigint, accuracy double,"
+        " first_week_accuracy double, is_open boolean",
+    )
+
+
 def stream_latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current score per (model_name, row_id), merged in as scoring rows arrive.
 
