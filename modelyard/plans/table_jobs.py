@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.operators import quality
+from modelyard.operators import isolation, quality
 from modelyard.sources import tables as T
 from modelyard.workspace import job_dir, publish, write_table
 
@@ -75,3 +75,9 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable.select(
         "row_id", "label", F.array(*[F.col(f).cast("double") for f in features]).alias("features")
     )
+
+
+def unusual_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual the features of each two-class training row are together, to find wrong entries."""
+    df = T.read_named(spark, data_dir, "binary_rows")
+    return isolation.outlier_scores(df, T.ROW_KEYS["binary_rows"], T.select_features(df.columns, 4))
