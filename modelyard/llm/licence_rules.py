@@ -25,6 +25,19 @@ mit-notice: The above copyright notice and this permission notice shall be inclu
 apache-name: Licensed under the Apache License, Version 2.0
 apache-name: Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License
 apache-copy: You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+apache-title: Apache License Version 2.0, January 2004
+apache-title: Apache License Version 2.0, January 2004 http://www.apache.org/licenses/
+apache-terms: TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION
+gpl2-name: Licensed under the GNU General Public License, version 2
+gpl2-only-grant: This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation
+gpl2-grant: This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version
+lgpl21-grant: This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License, or (at your option) any later version
+lgpl3-grant: This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version
+agpl3-grant: This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version
+mpl2-form: This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0
+isc-grant: Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies
+0bsd-grant: Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted
+unlicense-release: This is free and unencumbered software released into the public domain
 gpl3-name: This work is licensed under the GNU General Public License, version 3
 gpl3-name: Licensed under the GNU General Public License, version 3
 gpl-grant: This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version
@@ -46,6 +59,19 @@ MIT: mit-grant mit-notice
 MIT: mit-name mit-grant mit-notice
 Apache-2.0: apache-name
 Apache-2.0: apache-name apache-copy
+Apache-2.0: apache-title
+Apache-2.0: apache-title apache-terms
+GPL-2.0-only: gpl2-name
+GPL-2.0-only: gpl2-only-grant
+GPL-2.0-or-later: gpl2-grant
+GPL-2.0-or-later: gpl2-grant gpl-warranty
+LGPL-2.1-or-later: lgpl21-grant
+LGPL-3.0-or-later: lgpl3-grant
+AGPL-3.0-or-later: agpl3-grant
+MPL-2.0: mpl2-form
+ISC: isc-grant
+0BSD: 0bsd-grant
+Unlicense: unlicense-release
 GPL-3.0-only: gpl3-name
 GPL-3.0-or-later: gpl-grant
 GPL-3.0-or-later: gpl-grant gpl-warranty
@@ -122,8 +148,9 @@ def scan_licences(
 
     ``found`` has ``place`` (the sentence's number, from 0) and ``sentence`` (its identifier) for
     each licence sentence; unknown sentences between them don't matter. ``licences`` is
-    empty if no rule fits, also for null and empty texts. ``known`` has identifiers and
-    sentences, ``rules`` licences and identifiers; they default to the lists above.
+    empty if no rule fits, also for null and empty texts. Repeated rows give repeated rows, and an
+    empty table an empty result. ``known`` has identifiers and sentences, ``rules`` licences and
+    identifiers; they default to the lists above.
     """
     known = read_rows(SENTENCES) if known is None else known
     rules = read_rows(RULES) if rules is None else rules
@@ -135,13 +162,15 @@ def scan_licences(
     by_sentence = {row.sentence: row.id for row in listed}
     lookup = F.create_map(*[F.lit(x) for pair in sorted(by_sentence.items()) for x in pair])
     hits = F.regexp_extract_all(_numbered("text"), F.lit(_pattern([row.numbered for row in listed])), F.lit(0))
+    # A filter on the result isn't moved below an explode, so each text is searched once.
+    searched = docs.select("doc_id", F.explode(F.array(hits)).alias("hits"))
     found = F.transform(
-        hits,
+        "hits",
         lambda hit: F.struct(
             F.regexp_extract(hit, r"\d+", 0).cast("int").alias("place"),
             F.element_at(lookup, F.trim(F.regexp_replace(hit, r"\|?/\d+ ", " "))).alias("sentence"),
         ),
     )
-    return docs.select("doc_id", found.alias("found")).select(
+    return searched.select("doc_id", found.alias("found")).select(
         "doc_id", _matches(F.col("found.sentence"), rules).alias("licences"), "found"
     )

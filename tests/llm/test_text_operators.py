@@ -337,3 +337,50 @@ def test_licence_sentences_are_found_with_any_padding(spark):
     assert _licences(spark, [padded]) == [["MIT"]]
     own = {"known": [("a", "Use it")], "rules": [("A", "a")]}
     assert _licences(spark, ["Use" + " " * 50 + "it."], **own) == [["A"]]
+
+
+def test_licences_of_notices_as_projects_print_them(spark):
+    notices = {
+        "GPL-2.0-or-later": """
+ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version.
+""",
+        "LGPL-2.1-or-later": """
+# This library is free software; you can redistribute it and/or
+# modify it under the terms of the GNU Lesser General Public
+# License as published by the Free Software Foundation; either
+# version 2.1 of the License, or (at your option) any later version.
+""",
+        "MPL-2.0": """
+/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */
+""",
+        "ISC": """ISC License
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+""",
+        "Apache-2.0": """
+                                 Apache License
+                           Version 2.0, January 2004
+                        http://www.apache.org/licenses/
+
+   TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION
+
+   1. Definitions.
+""",
+    }
+    assert _licences(spark, notices.values()) == [[name] for name in notices]
+    long_text = "Some words about nothing. " * 40_000
+    assert _licences(spark, [long_text + notices["ISC"] + long_text]) == [["ISC"]]
+
+
+def test_filtering_licences_searches_each_text_once(spark):
+    table = spark.createDataFrame([(1, "MIT License.")], "doc_id long, text string")
+    found = licence_rules.scan_licences(table).where(F.array_contains("licences", "MIT"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1 and found.count() == 1
