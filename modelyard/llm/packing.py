@@ -80,44 +80,76 @@ def encode_pieces(docs: DataFrame, length: int = 2_048, vocabulary: str | None =
     )
 
 
-def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.ndarray]:
-    """Sequence number and offset of each piece; ``lengths`` fall and are within capacity.
+class BestFit:
+    """Places pieces in sequences, a few at a time; their lengths fall and are within capacity.
 
     Of open sequences with equally many free tokens, the one opened last is looked at.
     """
-    free = np.arange(capacity.tokens + 1)
-    newest: list[list[int]] = [[] for _ in free]
-    documents = np.full(len(free), capacity.documents)
-    attention = np.full(len(free), capacity.attention, np.int64)
-    taken: list[tuple[int, int]] = []
-    w_tokens, w_documents, w_attention = capacity.weights
-    sequence, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
-
-    def show(tokens: int) -> None:
+
+    def __init__(self, capacity: Capacity):
+        self.capacity = capacity
+        self.free = np.arange(capacity.tokens + 1)
+        self.newest: list[list[int]] = [[] for _ in self.free]
+        self.documents = np.full(len(self.free), capacity.documents)
+        self.attention = np.full(len(self.free), capacity.attention, np.int64)
+        self.taken: list[tuple[int, int]] = []
+
+    def _show(self, tokens: int) -> None:
         """Let ``tokens`` free stand for its newest open sequence, or for none."""
-        top = taken[newest[tokens][-1]] if newest[tokens] else (capacity.documents, capacity.attention)
-        documents[tokens], attention[tokens] = top
-
-    for i, length in enumerate(lengths.tolist()):
-        left = (
-            w_tokens * ((free[length:] - length) / capacity.tokens) ** 2
-            + w_documents * ((capacity.documents - documents[length:] - 1) / capacity.documents) ** 2
-            + w_attention * ((capacity.attention - attention[length:] - length**2) / capacity.attention) ** 2
-        )
-        fits = (documents[length:] < capacity.documents) & (attention[length:] + length**2 <= capacity.attention)
-        best = int(np.where(fits, left, np.inf).argmin())
-        if fits[best]:
-            tokens = best + length
-            chosen = newest[tokens].pop()
-            show(tokens)
-        else:
-            tokens, chosen = capacity.tokens, len(taken)
-            taken.append((0, 0))
-        sequence[i], offset[i] = chosen, capacity.tokens - tokens
-        taken[chosen] = (taken[chosen][0] + 1, taken[chosen][1] + length**2)
-        newest[tokens - length].append(chosen)
-        show(tokens - length)
-    return sequence, offset
+        newest = self.newest[tokens]
+        top = self.taken[newest[-1]] if newest else (self.capacity.documents, self.capacity.attention)
+        self.documents[tokens], self.attention[tokens] = top
+
+    def place(self, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sequence number and offset of each of the next pieces."""
+        capacity, free, documents, attention = self.capacity, self.free, self.documents, self.attention
+        w_tokens, w_documents, w_attention = capacity.weights
+        sequence, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
+        for i, length in enumerate(lengths.tolist()):
+            left = (
+                w_tokens * ((free[length:] - length) / capacity.tokens) ** 2
+                + w_documents * ((capacity.documents - documents[length:] - 1) / capacity.documents) ** 2
+                + w_attention * ((capacity.attention - attention[length:] - length**2) / capacity.attention) ** 2
+            )
+            fits = (documents[length:] < capacity.documents) & (attention[length:] + length**2 <= capacity.attention)
+            best = int(np.where(fits, left, np.inf).argmin())
+            if fits[best]:
+                tokens = best + length
+                chosen = self.newest[tokens].pop()
+                self._show(tokens)
+            else:
+                tokens, chosen = capacity.tokens, len(self.taken)
+                self.taken.append((0, 0))
+            sequence[i], offset[i] = chosen, capacity.tokens - tokens
+            self.taken[chosen] = (self.taken[chosen][0] + 1, self.taken[chosen][1] + length**2)
+            self.newest[tokens - length].append(chosen)
+            self._show(tokens - length)
+        return sequence, offset
+
+
+def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence number and offset of each piece; ``lengths`` fall and are within capacity."""
+    return BestFit(capacity).place(lengths)
+
+
+def pack_sorted(batches: Iterator[pa.RecordBatch], capacity: Capacity) -> Iterator[pa.RecordBatch]:
+    """Pack pieces that come by ``block`` and falling length, holding one batch at a time."""
+    block, fit = None, BestFit(capacity)
+    for whole in batches:
+        for at in range(0, whole.num_rows, BATCH):
+            batch = whole.slice(at, BATCH)
+            blocks = batch.column("block").to_numpy()
+            lengths = batch.column("length").to_numpy()
+            bounds = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
+            placed = []
+            for a, b in zip(bounds, bounds[1:]):
+                if blocks[a] != block:
+                    block, fit = blocks[a], BestFit(capacity)
+                sequence, offset = fit.place(lengths[a:b])
+                placed.append((sequence + (int(block) << 32), offset))
+            sequence, offset = map(np.concatenate, zip(*placed))
+            batch = batch.drop_columns(["block"])
+            yield batch.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
 
 
 def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity()) -> DataFrame:
@@ -125,21 +157,17 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity()) -> DataFrame
 
     ``pieces`` needs ``doc_id, piece, start, length`` and may have more columns; it is read
     twice, so store it first. Blocks of about ``BLOCK_PIECES`` are packed apart from each
-    other, however many pieces there are and however often a ``doc_id`` repeats. No piece may exceed a capacity by itself. An
-    empty table gives an empty result.
+    other, however many pieces there are and however often a ``doc_id`` repeats.
+    Spark sorts each block, and a task holds one batch of it at a time. No piece may exceed a
+    capacity by itself. An empty table gives an empty result.
     """
     blocks = max(1, math.ceil(pieces.count() / BLOCK_PIECES))
 
-    def pack(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
-        sequence, offset = best_fit(table.column("length").to_numpy(), capacity)
-        sequence += table.column("block")[0].as_py() << 32
-        table = table.drop(["block"])
-        return table.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
-
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
+    block = F.pmod(F.xxhash64("doc_id", "piece", F.monotonically_increasing_id()), F.lit(blocks))
     return (
-        pieces.withColumn("block", F.pmod(F.xxhash64("doc_id", "piece", F.monotonically_increasing_id()), F.lit(blocks)))
-        .groupBy("block")
-        .applyInArrow(pack, f"{columns}, sequence_id long, offset long")
+        pieces.withColumn("block", block)
+        .repartition("block")
+        .sortWithinPartitions("block", F.desc("length"), F.asc_nulls_last("doc_id"), "start")
+        .mapInArrow(lambda batches: pack_sorted(batches, capacity), f"{columns}, sequence_id long, offset long")
     )

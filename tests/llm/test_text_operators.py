@@ -8,6 +8,7 @@ import textwrap
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -259,6 +260,21 @@ def test_packing_keeps_every_capacity():
         assert sorted(offset[sequence == s]) == [0, *np.cumsum(own)[:-1]]
 
 
+def test_packing_takes_sorted_pieces_in_small_batches():
+    rng = np.random.default_rng(5)
+    blocks = [np.sort(rng.integers(1, 2_049, n))[::-1] for n in (700, 1, 900)]
+    table = pa.table({
+        "length": np.concatenate(blocks), "block": np.repeat([0, 3, 4], [len(b) for b in blocks]),
+    })
+    packed = list(packing.pack_sorted(iter(table.to_batches(max_chunksize=37)), packing.Capacity()))
+    assert max(batch.num_rows for batch in packed) <= 37
+    packed = pa.Table.from_batches(packed)
+    wanted = [packing.best_fit(b, packing.Capacity()) for b in blocks]
+    sequences = np.concatenate([s + (n << 32) for n, (s, _) in zip((0, 3, 4), wanted)])
+    assert packed["sequence_id"].to_pylist() == sequences.tolist()
+    assert packed["offset"].to_pylist() == np.concatenate([o for _, o in wanted]).tolist()
+
+
 def test_sources_meet_their_targets(docs, odd_docs, empty_docs):
     placed = curriculum.place_documents(docs).toPandas()
     assert len(placed) == docs.count()
