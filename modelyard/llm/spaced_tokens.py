@@ -62,15 +62,20 @@ class SpacedTokens:
                 ranks[bytes(map(letters.__getitem__, word)) + b" " * (word != token)] = rank
         self.words = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
 
+    def _by_tokenizer(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian 32-bit numbers."""
         if _SPECIAL.search(text):
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-            return np.array(ids, "<u4").tobytes()
+            return self._by_tokenizer(text)
         if _LATIN.fullmatch(text):
             for space in "\t\n\v\f\r":
                 text = text.replace(space, " ")
             words = _LATIN_NOT_LETTERS.sub(r" \g<0> ", text.lower())
+        elif any(unicodedata.category(letter) == "Cn" for letter in set(text)):
+            # Whether a newer character is a letter depends on the Unicode version.
+            return self._by_tokenizer(text)
         else:
             # A capital sigma becomes the same small letter wherever it stands.
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()

@@ -33,6 +33,12 @@ def test_ids_equal_the_tokenizer(tokenizer, tokens, text):
         assert ids == tokenizer.encode(whole, add_special_tokens=False).ids
 
 
+def test_characters_of_later_unicode_versions(tokenizer, tokens):
+    for letter in "\U00012550\u0558\u088f\ua7cb\U0001e6c0":
+        ids = np.frombuffer(tokens.encode(f":{letter}a"), "<u4").tolist()
+        assert ids == tokenizer.encode(f":{letter}a", add_special_tokens=False).ids
+
+
 @given(st.integers(0, 100_000), st.integers(0, 12))
 def test_lengths_are_falling_powers_of_two(total, bits):
     lengths = binary_lengths(total, 1 << bits)
