@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import threading
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
-from modelyard.plans import run_plan
+from modelyard.plans import model_selection, run_plan
 from modelyard.plans import training as tr
 from modelyard.plans.estimators import ESTIMATORS
 
@@ -32,6 +35,27 @@ def test_a_large_partition_is_dealt_out(one_partition, monkeypatch):
     assert nothing.n_rows == 0 and nothing.assembled.count() == 0
 
 
+def test_fits_on_many_rows_take_turns(monkeypatch):
+    monkeypatch.setattr(tr, "ROWS_AT_ONCE", 2_500)
+    running, most, lock = 0, 0, threading.Lock()
+
+    def work(item: int) -> int:
+        nonlocal running, most
+        with lock:
+            running += 1
+            most = max(most, running)
+        time.sleep(0.02)
+        with lock:
+            running -= 1
+        return item
+
+    for n_rows, expected in ((1_000, 2), (9_000, 1)):
+        most = 0
+        rows = tr.TrainingRows(None, [], None, n_rows)
+        assert model_selection.side_by_side(work, range(8), rows) == list(range(8))
+        assert most <= expected
+
+
 def test_runs_on_many_rows_are_all_written(spark, one_partition, scratch, monkeypatch):
     monkeypatch.setattr(tr, "ROWS_AT_ONCE", 1_000)
     asked = [(1, "naive_bayes", "a"), (2, "glm", "a"), (3, "glm", "b"), (4, "glm", "gone")]
