@@ -8,6 +8,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from modelyard import workspace
 from modelyard.plans import model_selection, run_plan
 from modelyard.plans import training as tr
 from modelyard.plans.estimators import ESTIMATORS
@@ -66,3 +67,10 @@ def test_runs_on_many_rows_are_all_written(spark, one_partition, scratch, monkey
     assert errors.keys() == {4} and "KeyError" in errors[4]
     for run_id in (1, 2, 3):
         assert spark.read.parquet(folder[run_id]).where("metric = 'rows'").count() == 1
+
+
+def test_intermediate_tables_have_short_files(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "ROWS_PER_FILE", 300)
+    stored = workspace.checkpointed(spark.range(0, 1_000, 1, 1))
+    per_file = stored.groupBy(F.input_file_name()).count()
+    assert sorted(r["count"] for r in per_file.collect()) == [100, 300, 300, 300]
