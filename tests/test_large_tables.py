@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from modelyard import workspace
+from modelyard.operators import curves
 from modelyard.plans import model_selection, run_plan
 from modelyard.plans import training as tr
 from modelyard.plans.estimators import ESTIMATORS
@@ -74,3 +75,23 @@ def test_intermediate_tables_have_short_files(spark, monkeypatch):
     stored = workspace.checkpointed(spark.range(0, 1_000, 1, 1))
     per_file = stored.groupBy(F.input_file_name()).count()
     assert sorted(r["count"] for r in per_file.collect()) == [100, 300, 300, 300]
+
+
+def test_tasks_that_measure_scores_take_few_rows(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "ROWS_PER_PARTITION", 50)
+    stored = []
+
+    def kept(df):
+        stored.append(workspace.checkpointed(df))
+        return stored[-1]
+
+    monkeypatch.setattr(curves, "checkpointed", kept)
+    # 1,000 made-up scores, all different; those of the odd rows are larger.
+    log = spark.range(0, 1_000, 1, 1).select(
+        F.lit("a").alias("model"), (F.col("id") % 2).cast("double").alias("label"), F.lit(1.0).alias("prediction"),
+        (F.col("id") + F.col("id") % 2 * 1_000).cast("double").alias("score"),
+    )
+    assert model_selection.accuracy_and_area([log], ["model"]) == {("a",): (0.5, 1.0)}
+    sizes = [r["count"] for r in stored[0].groupBy("part").count().collect()]
+    assert sum(sizes) == 1_000 and max(sizes) <= 100
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"

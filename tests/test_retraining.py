@@ -74,7 +74,9 @@ def test_importance_is_the_mean_over_random_deals(spark, small_dir, scratch, siz
     table = table.where("col_2 >= 0").dropDuplicates(["row_id"]).orderBy("row_id").limit(size).withColumn("col_1", F.lit(3.0))
     table.write.parquet(f"{scratch}/binary_rows.parquet")
     table = read_named(spark, scratch, "binary_rows")
-    found = {(r.estimator, r.feature): r for r in importance.feature_importance(spark, scratch).collect()}
+    drops = importance.feature_importance(spark, scratch)
+    assert drops.sparkSession is spark
+    found = {(r.estimator, r.feature): r for r in drops.collect()}
     assert len(found) == 24
     for (_, feature), r in found.items():
         if feature == "col_1":
